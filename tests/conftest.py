@@ -63,12 +63,14 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, dict):
         if set(v.keys()) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
             return tuple(sorted(zip(_norm(v["key"]), _norm(v["value"]))))
         return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return None if np.ma.is_masked(v) else _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
