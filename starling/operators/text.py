@@ -167,34 +167,34 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in pairs]), F.array(*[F.lit(v) for _, v in pairs]))
 
 
-def sentiment_scores(text: str | Column, lexicon: Column) -> Column:
-    """Struct ``neg, neu, pos, compound`` from lexicon valences and the usual rules.
+def with_sentiment(df: DataFrame, text: str, lexicon: Column, out: str = "sentiment") -> DataFrame:
+    """Add struct column ``out`` = ``neg, neu, pos, compound`` from lexicon valences and rules.
 
     Per word: its valence; +/-0.733 for an all-capital word in a text that is not all
     capitals; +/-0.293 per intensifier one to three words before (scaled 1, 0.95, 0.9); times
     -0.74 when a negation occurs one to three words before; times 0.5 before and 1.5 after
     the word "but".  The sum gains 0.292 per exclamation mark (at most four) in its direction;
     compound = s / sqrt(s^2 + 15); neg/neu/pos are the shares of negative, neutral and positive
-    mass.  Everything is per row, over the token array, with no shuffle.
+    mass.  Everything is computed per row over the token array, in staged columns, so the
+    lexicon is looked up once per token and no shuffle is needed.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    raw = F.regexp_extract_all(c, F.lit(SENTIMENT_TOKEN), 0)
-    low = F.transform(raw, lambda t: F.lower(t))
-    n = F.size(raw)
-    upper_words = F.size(F.filter(raw, lambda t: (t == F.upper(t)) & (t != F.lower(t))))
-    mixed = (upper_words > 0) & (upper_words < n)
     ups = F.array(*[F.lit(w) for w in BOOSTERS_UP])
     downs = F.array(*[F.lit(w) for w in BOOSTERS_DOWN])
     negs = F.array(*[F.lit(w) for w in NEGATIONS])
-    but_pos = F.array_position(low, F.lit("but"))
-
-    def word_score(i):
-        tok = F.try_element_at(low, i + 1)
-        rawtok = F.try_element_at(raw, i + 1)
-        base = F.coalesce(F.try_element_at(lexicon, tok), F.lit(0.0))
+    staged = (df.withColumn("_s_raw", F.regexp_extract_all(F.col(text), F.lit(SENTIMENT_TOKEN), 0))
+              .withColumn("_s_low", F.transform("_s_raw", lambda t: F.lower(t)))
+              .withColumn("_s_val", F.transform("_s_low", lambda t: F.coalesce(F.try_element_at(lexicon, t),
+                                                                                  F.lit(0.0))))
+              .withColumn("_s_caps", F.transform("_s_raw", lambda t: (t == F.upper(t)) & (t != F.lower(t))))
+              .withColumn("_s_mixed", F.exists("_s_caps", lambda x: x) & F.exists("_s_caps", lambda x: ~x))
+              .withColumn("_s_but", F.array_position("_s_low", F.lit("but"))))
+    low, val, caps = F.col("_s_low"), F.col("_s_val"), F.col("_s_caps")
+    but_pos = F.col("_s_but")
+
+    def word_score(base, i):
         sign = F.signum(base)
-        caps = F.when(mixed & (rawtok == F.upper(rawtok)) & (rawtok != F.lower(rawtok)),
-                      sign * F.lit(CAPS_INCREMENT)).otherwise(F.lit(0.0))
+        caps_boost = F.when(F.col("_s_mixed") & F.try_element_at(caps, i + 1), sign * F.lit(CAPS_INCREMENT)) \
+            .otherwise(F.lit(0.0))
         boost = F.lit(0.0)
         negated = F.lit(False)
         for dist, scale in ((1, 1.0), (2, 0.95), (3, 0.9)):
@@ -202,29 +202,36 @@ def sentiment_scores(text: str | Column, lexicon: Column) -> Column:
             boost = boost + F.when(F.array_contains(ups, prev), sign * F.lit(BOOST_INCREMENT * scale)) \
                 .when(F.array_contains(downs, prev), -sign * F.lit(BOOST_INCREMENT * scale)).otherwise(F.lit(0.0))
             negated = negated | F.coalesce(F.array_contains(negs, prev), F.lit(False))
-        v = base + caps + boost
+        v = base + caps_boost + boost
         v = F.when(negated, v * F.lit(NEGATION_SCALAR)).otherwise(v)
         v = (F.when(but_pos == 0, v).when(i + 1 < but_pos, v * F.lit(BUT_BEFORE))
              .when(i + 1 > but_pos, v * F.lit(BUT_AFTER)).otherwise(v))
         return F.when(base == 0, F.lit(0.0)).otherwise(v)
 
-    scores = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                         lambda i: F.when(n > 0, word_score(i)).otherwise(F.lit(0.0)))
-    scores = F.when(n > 0, scores).otherwise(F.array().cast("array<double>"))
-    total = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x)
-    bangs = F.least(F.length(c) - F.length(F.regexp_replace(c, "!", "")), F.lit(MAX_EXCLAMATIONS))
-    emphasis = bangs * F.lit(EXCLAMATION_INCREMENT)
-    total = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    compound = total / F.sqrt(total * total + F.lit(COMPOUND_ALPHA))
-    pos_sum = F.aggregate(scores, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
-    neg_sum = F.aggregate(scores, F.lit(0.0), lambda a, x: a + F.when(x < 0, x - 1).otherwise(F.lit(0.0)))
-    neu_cnt = F.aggregate(scores, F.lit(0.0), lambda a, x: a + F.when(x == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    pos_sum = F.when(pos_sum > F.abs(neg_sum), pos_sum + emphasis).otherwise(pos_sum)
-    neg_sum = F.when(F.abs(neg_sum) > pos_sum, neg_sum - emphasis).otherwise(neg_sum)
-    mass = pos_sum + F.abs(neg_sum) + neu_cnt
+    staged = staged.withColumn("_s_adj", F.transform(val, lambda base, i: word_score(base, i)))
+    bangs = F.least(F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), "!", "")),
+                    F.lit(MAX_EXCLAMATIONS))
+    staged = (staged.withColumn("_s_emph", bangs.cast("double") * F.lit(EXCLAMATION_INCREMENT))
+              .withColumn("_s_sum", F.aggregate("_s_adj", F.lit(0.0), lambda a, x: a + x))
+              .withColumn("_s_pos", F.aggregate("_s_adj", F.lit(0.0),
+                                                lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0))))
+              .withColumn("_s_neg", F.aggregate("_s_adj", F.lit(0.0),
+                                                lambda a, x: a + F.when(x < 0, x - 1).otherwise(F.lit(0.0))))
+              .withColumn("_s_neu", F.aggregate("_s_adj", F.lit(0.0),
+                                                lambda a, x: a + F.when(x == 0, F.lit(1.0)).otherwise(F.lit(0.0)))))
+    total, emph = F.col("_s_sum"), F.col("_s_emph")
+    total = F.when(total > 0, total + emph).when(total < 0, total - emph).otherwise(total)
+    pos = F.when(F.col("_s_pos") > F.abs(F.col("_s_neg")), F.col("_s_pos") + emph).otherwise(F.col("_s_pos"))
+    neg = F.when(F.abs(F.col("_s_neg")) > F.col("_s_pos"), F.col("_s_neg") - emph).otherwise(F.col("_s_neg"))
+    staged = staged.withColumn("_s_total", total).withColumn("_s_p", pos).withColumn("_s_n", F.abs(neg))
+    mass = F.col("_s_p") + F.col("_s_n") + F.col("_s_neu")
 
     def share(x):
         return F.when(mass > 0, F.round(x / mass, 3)).otherwise(F.lit(0.0))
 
-    return F.struct(share(F.abs(neg_sum)).alias("neg"), share(neu_cnt).alias("neu"), share(pos_sum).alias("pos"),
-                    F.round(compound, 4).alias("compound"))
+    result = F.struct(share(F.col("_s_n")).alias("neg"), share(F.col("_s_neu")).alias("neu"),
+                      share(F.col("_s_p")).alias("pos"),
+                      F.round(F.col("_s_total") / F.sqrt(F.col("_s_total") * F.col("_s_total")
+                                                         + F.lit(COMPOUND_ALPHA)), 4).alias("compound"))
+    temp = [c for c in staged.columns if c.startswith("_s_")]
+    return staged.withColumn(out, result).drop(*temp)

@@ -104,8 +104,7 @@ def tip_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, neutral, positive and compound scores of every distinct tip."""
     lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
     tips = read_tips(spark, data_dir).select(*TIP_KEY).distinct()
-    return tips.select(*TIP_KEY, tx.sentiment_scores("text", lexicon).alias("s")).select(*TIP_KEY,
-                                                                                        *_sentiment_columns())
+    return tx.with_sentiment(tips, "text", lexicon, "s").select(*TIP_KEY, *_sentiment_columns())
 
 
 def tip_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +117,9 @@ def tip_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     known = with_known_ids(read_tips(spark, data_dir), read_ratings(spark, data_dir), read_holdout(spark, data_dir))
     last = last_per_pair(known).withColumn("doc", _doc_id(TIP_KEY))
     topics = topics_of(last.select("doc", "text").distinct(), model)
-    return (last.join(topics, "doc")
-            .select("user_id", "business_id", tx.sentiment_scores("text", lexicon).alias("s"), "topics",
-                    two_digit_year("date").alias("tip_year"))
-            .select("user_id", "business_id", *_sentiment_columns(), "topics", "tip_year"))
+    scored = tx.with_sentiment(last.join(topics, "doc"), "text", lexicon, "s")
+    return scored.select("user_id", "business_id", *_sentiment_columns(), "topics",
+                         two_digit_year("date").alias("tip_year"))
 
 
 # Reviews -----------------------------------------------------------------------------------
@@ -182,9 +180,8 @@ def review_profiles(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
     docs = materialise(distinct_reviews(spark, data_dir))
     t = topics_of(docs.select("doc", "text"), model)
-    scored = (docs.join(t, "doc")
-              .select(key, tx.sentiment_scores("text", lexicon).alias("s"), "topics",
-                      two_digit_year("date").alias("year")))
+    scored = (tx.with_sentiment(docs.join(t, "doc"), "text", lexicon, "s")
+              .select(key, "s", "topics", two_digit_year("date").alias("year")))
     k = model.k
     return (scored.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.avg("s.neg").alias("neg"), F.avg("s.neu").alias("neu"),

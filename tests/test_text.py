@@ -60,7 +60,7 @@ def test_sentiment_rules(spark):
     rows = spark.createDataFrame([("a", "good"), ("b", "not good"), ("c", "very good"), ("d", "good!!"),
                                   ("e", "GOOD food here"), ("f", "bad but good"), ("g", "")],
                                  "id string, text string")
-    out = {r.id: r.s for r in rows.select("id", tx.sentiment_scores("text", m).alias("s")).collect()}
+    out = {r.id: r.s for r in tx.with_sentiment(rows, "text", m, "s").collect()}
     assert out["a"].compound > 0 and out["b"].compound < 0
     assert out["c"].compound > out["a"].compound and out["d"].compound > out["a"].compound
     assert out["e"].compound > 0 and out["f"].compound > 0
