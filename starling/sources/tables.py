@@ -94,3 +94,13 @@ def read_with_row_key(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return df.select("*", df["_metadata.file_name"].alias("_file"), df["_metadata.row_index"].alias("_row"))
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path the streaming file source accepts for a stored table.
+
+    The file source needs a folder or a glob.  A glob whose only match is the table's own
+    path works whether the table is one Parquet file or a folder of part files.
+    """
+    path = table_path(data_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
