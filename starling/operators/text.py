@@ -11,11 +11,16 @@ is model-sized, bounded by the vocabulary size parameter.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Up to this vocabulary size the term x term Gram matrix (8 * n^2 bytes, 72 MB at 3,000) is
+# built in one distributed pass and decomposed on the driver; larger vocabularies use ARPACK,
+# which never forms it but makes one pass over the rows per iteration.
+GRAM_MAX_TERMS = 3_000
 
 
 def tokens(text: str | Column = "text") -> Column:
@@ -83,11 +88,21 @@ def fit_svd_basis(weights: DataFrame, doc_cols: list[str], vocab: DataFrame, k:
     index = spark.createDataFrame(list(zip(terms, range(n_terms))), "term string, col int")
     rows = (weights.join(F.broadcast(index), "term").groupBy(*doc_cols)
             .agg(F.sort_array(F.collect_list(F.struct("col", "weight"))).alias("e")))
-    rdd = rows.select("e").rdd.map(
+    # ARPACK makes one pass over the rows per iteration: cut the lineage once (a reliable
+    # checkpoint survives a lost executor) and keep the vectors cached between passes.
+    rows = rows.select("e").checkpoint(eager=True)
+    rdd = rows.rdd.map(
         lambda r: OldVectors.sparse(n_terms, [x[0] for x in r[0]], [x[1] for x in r[0]]))
-    svd = RowMatrix(rdd, numCols=n_terms).computeSVD(min(k, n_terms), computeU=False, rCond=1e-12)
-    v = svd.V.toArray()
-    s = svd.s.toArray()
+    rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matrix = RowMatrix(rdd, numCols=n_terms)
+        if n_terms <= GRAM_MAX_TERMS:
+            v, s = _svd_from_gram(matrix.computeGramianMatrix().toArray(), k)
+        else:
+            svd = matrix.computeSVD(min(k, n_terms), computeU=False, rCond=1e-12)
+            v, s = svd.V.toArray(), svd.s.toArray()
+    finally:
+        rdd.unpersist()
     for j in range(min(v.shape[1], k)):
         if s[j] <= 1e-12:
             continue
@@ -97,6 +112,13 @@ def fit_svd_basis(weights: DataFrame, doc_cols: list[str], vocab: DataFrame, k:
     return basis
 
 
+def _svd_from_gram(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Right singular vectors and singular values from the Gram matrix X^T X (largest first)."""
+    values, vectors = np.linalg.eigh(gram)
+    order = np.argsort(values)[::-1][:k]
+    return vectors[:, order], np.sqrt(np.clip(values[order], 0.0, None))
+
+
 def basis_table(spark, vocab: DataFrame, basis: np.ndarray) -> DataFrame:
     """``term, loadings`` rows of the basis (one row per vocabulary term, in term order)."""
     terms = [r.term for r in vocab.select("term").orderBy("term").collect()]

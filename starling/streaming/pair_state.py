@@ -1,0 +1,41 @@
+"""Per-pair state function of the streaming means job.
+
+The function runs in Python workers.  The module is registered for pickling by value, so the
+stream ships it with the query and workers need not have this package on their path.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def pair_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Compare a pair's newly arrived rows with its counted rating; emit the change, if any."""
+    best: tuple[int, float] | None = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["rated_at_us", "stars"]).iloc[-1]
+        candidate = (int(top["rated_at_us"]), float(top["stars"]))
+        if best is None or candidate > best:
+            best = candidate
+    if best is None:
+        return
+    if state.exists:
+        old = state.get
+        old = (int(old[0]), float(old[1]))
+        if best <= old:
+            return
+        change = (0, best[1] - old[1])
+    else:
+        change = (1, best[1])
+    state.update(best)
+    yield pd.DataFrame({"business_id": [key[1]], "dn": [change[0]], "dsum": [change[1]]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,17 +24,15 @@ the same snapshot again: a restart from the checkpoint resumes without loss or d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starling.operators.ratings import quarantine_reason
 from starling.sources.tables import RATINGS
+from starling.streaming.pair_state import pair_changes
 
 CHANGE_SCHEMA = "business_id string, dn long, dsum double"
 PAIR_STATE_SCHEMA = "rated_at_us long, stars double"
@@ -49,36 +47,12 @@ def read_rating_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _pair_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare a pair's newly arrived rows with its counted rating; emit the change, if any."""
-    best: tuple[int, float] | None = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["rated_at_us", "stars"]).iloc[-1]
-        candidate = (int(top["rated_at_us"]), float(top["stars"]))
-        if best is None or candidate > best:
-            best = candidate
-    if best is None:
-        return
-    if state.exists:
-        old = state.get
-        old = (int(old[0]), float(old[1]))
-        if best <= old:
-            return
-        change = (0, best[1] - old[1])
-    else:
-        change = (1, best[1])
-    state.update(best)
-    yield pd.DataFrame({"business_id": [key[1]], "dn": [change[0]], "dsum": [change[1]]})
-
-
 def rating_changes(ratings: DataFrame) -> DataFrame:
     """Per-business changes ``business_id, dn, dsum`` caused by arriving ratings (streaming)."""
     usable = ratings.filter(quarantine_reason().isNull())
     rows = usable.select("user_id", "business_id", F.unix_micros("rated_at").alias("rated_at_us"), "stars")
     return rows.groupBy("user_id", "business_id").applyInPandasWithState(
-        _pair_changes, CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        pair_changes, CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 class KeyedMeansTable:
