@@ -104,3 +104,28 @@ def stream_source(data_dir: str, name: str) -> str:
     """
     path = table_path(data_dir, name)
     return path[:-1] + "[" + path[-1] + "]"
+
+
+# Text inputs: rating files as CSV with a header, profile and text tables as JSON lines.
+RATING_CSV = _schema(("user_id", S), ("business_id", S), ("stars", D))
+
+
+def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id, business_id, stars`` from CSV files with a header row.
+
+    Columns are taken by position with an explicit schema; a malformed row fails the job
+    instead of being dropped or nulled.  Extra trailing columns are ignored.
+    """
+    return (spark.read.schema(RATING_CSV).option("header", True).option("mode", "FAILFAST")
+            .option("enforceSchema", True).csv(path))
+
+
+def read_pair_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs to score from CSV: the first two columns, any label column ignored."""
+    return read_rating_csv(spark, path).select("user_id", "business_id")
+
+
+def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the stored tables (``reviewers``, ``venues``, ``tips``, ``reviews``, ...) from JSON
+    lines, with that table's declared schema; unknown fields are ignored, bad lines fail."""
+    return spark.read.schema(SCHEMAS[name]).option("mode", "FAILFAST").json(path)
