@@ -31,9 +31,12 @@ def distinct_raters(ratings: DataFrame) -> DataFrame:
     return ratings.select("business_id", "user_id").distinct()
 
 
-def rank_family_signatures(ratings: DataFrame, n_hash: int = N_HASHES) -> DataFrame:
-    """``business_id, signature`` with value k = min over raters of (idx * k) mod m."""
-    pairs = distinct_raters(ratings)
+def rank_family_signatures(raters: DataFrame, n_hash: int = N_HASHES) -> DataFrame:
+    """``business_id, signature`` with value k = min over raters of (idx * k) mod m.
+
+    ``raters`` has ``business_id, user_id`` rows; repeats do not change a minimum.
+    """
+    pairs = raters.select("business_id", "user_id")
     ranks = dense_rank_ids(pairs.select(F.col("user_id").alias("id")), "id")
     m = ranks.count()
     coded = pairs.join(ranks.withColumnRenamed("id", "user_id"), "user_id")
@@ -42,11 +45,14 @@ def rank_family_signatures(ratings: DataFrame, n_hash: int = N_HASHES) -> DataFr
             .select("business_id", F.array(*[F.col(f"h{k}") for k in range(n_hash)]).alias("signature")))
 
 
-def universal_family_signatures(ratings: DataFrame, n_hash: int = N_HASHES, seed: int = 17) -> DataFrame:
-    """``business_id, signature`` with value k = min over raters of (a_k * x + b_k) mod p."""
+def universal_family_signatures(raters: DataFrame, n_hash: int = N_HASHES, seed: int = 17) -> DataFrame:
+    """``business_id, signature`` with value k = min over raters of (a_k * x + b_k) mod p.
+
+    ``raters`` has ``business_id, user_id`` rows; repeats do not change a minimum.
+    """
     rng = random.Random(seed)
     coefficients = [(rng.randrange(1, MERSENNE_31), rng.randrange(0, MERSENNE_31)) for _ in range(n_hash)]
-    pairs = distinct_raters(ratings).withColumn("x", F.pmod(F.xxhash64("user_id"), F.lit(MERSENNE_31)))
+    pairs = raters.select("business_id", "user_id").withColumn("x", F.pmod(F.xxhash64("user_id"), F.lit(MERSENNE_31)))
     mins = [F.min(F.pmod(F.col("x") * F.lit(a) + F.lit(b), F.lit(MERSENNE_31))).alias(f"h{k}")
             for k, (a, b) in enumerate(coefficients)]
     return (pairs.groupBy("business_id").agg(*mins)
@@ -82,13 +88,13 @@ def candidate_pairs(bands: DataFrame, sizes: DataFrame | None = None, threshold:
     return joined.groupBy("business_id_1", "business_id_2").agg(F.count(F.lit(1)).cast("int").alias("bands"))
 
 
-def exact_jaccard(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+def exact_jaccard(pairs: DataFrame, raters: DataFrame) -> DataFrame:
     """Add ``intersection, union_size, similarity`` to (business_id_1, business_id_2) pairs.
 
+    ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
     The intersection is counted by expanding each pair along its smaller rater set and probing
     the other set, so the cost per pair is the smaller set's size.
     """
-    raters = distinct_raters(ratings)
     sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     p = (pairs.select("business_id_1", "business_id_2")
          .join(sizes.select(F.col("business_id").alias("business_id_1"), F.col("n").alias("n1")), "business_id_1")
@@ -107,25 +113,28 @@ def exact_jaccard(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
             .withColumn("similarity", F.col("intersection") / F.col("union_size")))
 
 
-def similar_pairs_hashed(ratings: DataFrame, signatures: DataFrame, threshold: float = THRESHOLD,
+def similar_pairs_hashed(raters: DataFrame, signatures: DataFrame, threshold: float = THRESHOLD,
                          n_band: int = N_BANDS, n_hash: int = N_HASHES, size_filter: bool = True) -> DataFrame:
-    """Banded-LSH candidates verified by exact Jaccard, kept when similarity >= threshold."""
+    """Banded-LSH candidates verified by exact Jaccard, kept when similarity >= threshold.
+
+    ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
+    """
     bands = band_keys(signatures, n_band, n_hash // n_band)
-    sizes = distinct_raters(ratings).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
+    sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
     cands = candidate_pairs(bands, sizes if size_filter else None, threshold if size_filter else None)
-    verified = exact_jaccard(cands, ratings)
+    verified = exact_jaccard(cands, raters)
     return (verified.filter(F.col("similarity") >= F.lit(float(threshold)))
             .select("business_id_1", "business_id_2", "similarity"))
 
 
-def similar_pairs_exact(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def similar_pairs_exact(raters: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every business pair with Jaccard >= threshold (> 0), found without hashing.
 
     A pair whose larger set has three or more raters needs an overlap of at least two, so the
     prefix-filtered pair counting of the Pearson weights finds it without ever expanding the
     largest rater group.  Pairs of sets with at most two raters each are counted directly.
+    ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
     """
-    raters = distinct_raters(ratings)
     sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     ones = raters.withColumn("one", F.lit(1.0))
     overlap = (pair_statistics(ones, entity="business_id", group="user_id", value="one")

@@ -10,6 +10,15 @@ from starling.session import output_path
 from starling.sources import read_ratings, read_similar_pairs, write_similar_pairs
 
 
+def rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (business_id, user_id) pairs of the ratings, materialised once.
+
+    Signatures, set sizes and the exact verification all read this table, so the ratings are
+    scanned and deduplicated a single time per job.
+    """
+    return materialise(minhash.distinct_raters(read_ratings(spark, data_dir)))
+
+
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """80-value rank-family MinHash signature per business."""
     return minhash.rank_family_signatures(read_ratings(spark, data_dir))
@@ -27,16 +36,16 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Jaccard of every rank-family candidate pair, before the threshold."""
-    ratings = read_ratings(spark, data_dir)
-    cands = materialise(minhash.candidate_pairs(minhash.band_keys(minhash.rank_family_signatures(ratings))))
-    return minhash.exact_jaccard(cands, ratings)
+    raters = rater_pairs(spark, data_dir)
+    cands = materialise(minhash.candidate_pairs(minhash.band_keys(minhash.rank_family_signatures(raters))))
+    return minhash.exact_jaccard(cands, raters)
 
 
 def similar_business_pairs_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank-family job: 80 hashes, 40 bands of 2, exact Jaccard >= 0.5, written sorted."""
-    ratings = read_ratings(spark, data_dir)
-    sigs = materialise(minhash.rank_family_signatures(ratings))
-    pairs = minhash.similar_pairs_hashed(ratings, sigs, size_filter=False)
+    raters = rater_pairs(spark, data_dir)
+    sigs = materialise(minhash.rank_family_signatures(raters))
+    pairs = minhash.similar_pairs_hashed(raters, sigs, size_filter=False)
     path = output_path(spark, "similar-pairs-parity")
     write_similar_pairs(pairs, path)
     return read_similar_pairs(spark, path)
@@ -44,9 +53,9 @@ def similar_business_pairs_parity(spark: SparkSession, data_dir: str) -> DataFra
 
 def similar_business_pairs(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
     """Universal-family MinHash + banded LSH, exact verification, Jaccard >= 0.5, written sorted."""
-    ratings = read_ratings(spark, data_dir)
-    sigs = materialise(minhash.universal_family_signatures(ratings, seed=seed))
-    pairs = minhash.similar_pairs_hashed(ratings, sigs)
+    raters = rater_pairs(spark, data_dir)
+    sigs = materialise(minhash.universal_family_signatures(raters, seed=seed))
+    pairs = minhash.similar_pairs_hashed(raters, sigs)
     path = output_path(spark, "similar-pairs")
     write_similar_pairs(pairs, path)
     return read_similar_pairs(spark, path)
@@ -54,4 +63,4 @@ def similar_business_pairs(spark: SparkSession, data_dir: str, seed: int = 17) -
 
 def similar_business_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair with exact Jaccard >= 0.5, found without hashing."""
-    return minhash.similar_pairs_exact(read_ratings(spark, data_dir))
+    return minhash.similar_pairs_exact(rater_pairs(spark, data_dir))

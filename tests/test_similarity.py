@@ -39,6 +39,7 @@ def test_hashed_pairs_ignore_row_order(spark, sf001):
     from starling.sources import read_ratings
     ratings = read_ratings(spark, sf001)
     shuffled = ratings.repartition(7, "stars").unionByName(ratings.limit(100))
-    a = minhash.similar_pairs_hashed(ratings, minhash.universal_family_signatures(ratings))
-    b = minhash.similar_pairs_hashed(shuffled, minhash.universal_family_signatures(shuffled))
+    a_raters, b_raters = minhash.distinct_raters(ratings), minhash.distinct_raters(shuffled)
+    a = minhash.similar_pairs_hashed(a_raters, minhash.universal_family_signatures(ratings))
+    b = minhash.similar_pairs_hashed(b_raters, minhash.universal_family_signatures(shuffled))
     assert sorted(a.collect()) == sorted(b.collect())
