@@ -24,9 +24,12 @@ from starling.operators.pearson import pearson_weights, self_weights, symmetric
 ZERO_TOLERANCE = 1e-9
 
 
-def item_weights(train: DataFrame) -> DataFrame:
-    """``business_id_1 < business_id_2, co_raters, weight`` for pairs with non-zero covariance."""
-    w = pearson_weights(train, entity="business_id", group="user_id")
+def item_weights(train: DataFrame, businesses: DataFrame | None = None) -> DataFrame:
+    """``business_id_1 < business_id_2, co_raters, weight`` for pairs with non-zero covariance.
+
+    ``businesses`` (a ``business_id`` column) restricts the table to pairs with a member in it.
+    """
+    w = pearson_weights(train, entity="business_id", group="user_id", left_entities=businesses)
     return w.select(F.col("e1").alias("business_id_1"), F.col("e2").alias("business_id_2"),
                     F.col("n").alias("co_raters"), "weight")
 
@@ -68,9 +71,10 @@ def item_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None
     ``train`` has one row per pair (see ``latest_per_pair``); ``weights`` is the output of
     :func:`item_weights`, computed once and shared when several pair sets are scored.
     """
-    if weights is None:
-        weights = item_weights(train)
     pairs = pairs.select("user_id", "business_id").distinct()
+    if weights is None:
+        # Only weights w(i, j) with i a requested business are ever looked up.
+        weights = item_weights(train, businesses=pairs.select("business_id"))
     users, businesses = _means(train)
     selfw = self_weights(train, "business_id")
     dev = (train.join(businesses, "business_id")
