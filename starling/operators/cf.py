@@ -65,11 +65,22 @@ def _finish(pairs: DataFrame, users: DataFrame, businesses: DataFrame, both: Dat
     return p.select("user_id", "business_id", prediction.alias("prediction"))
 
 
-def item_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+def item_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None, route: str = "cheaper") -> DataFrame:
     """Item-based CF prediction for every distinct (user_id, business_id) of ``pairs``.
 
     ``train`` has one row per pair (see ``latest_per_pair``); ``weights`` is the output of
     :func:`item_weights`, computed once and shared when several pair sets are scored.
+
+    N and D are sums over every business j the user rated.  Each pair takes the cheaper of
+    two exact routes, so neither a very active user nor a business with many stored
+    neighbours is expanded for all of its pairs:
+
+    * history: expand the pair along the user's ratings and look up w(i, j) (0.5 if absent);
+    * neighbours: start from the user's totals with the default weight, 0.5 * sum(d) and
+      0.5 * count, then correct by (w - 0.5) for the stored neighbours j of i that the user
+      rated, and by (self weight - 0.5) when the user rated i itself.
+
+    ``route`` is ``cheaper`` (per pair), or ``history`` / ``neighbours`` to force one route.
     """
     pairs = pairs.select("user_id", "business_id").distinct()
     if weights is None:
@@ -82,14 +93,40 @@ def item_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None
     known = pairs.join(users.select("user_id"), "user_id", "left_semi").join(businesses.select("business_id"),
                                                                           "business_id", "left_semi")
     sym = symmetric(weights.select(F.col("business_id_1").alias("e1"), F.col("business_id_2").alias("e2"), "weight"))
-    expanded = (known.join(dev, "user_id")
+    degree = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    fanout = sym.groupBy(F.col("a").alias("business_id")).agg(F.count(F.lit(1)).alias("_nbrs"))
+    routed = (known.join(degree, "user_id").join(fanout, "business_id", "left")
+              .withColumn("_by_history", F.col("_deg") <= F.coalesce(F.col("_nbrs"), F.lit(0))))
+    if route != "cheaper":
+        routed = routed.withColumn("_by_history", F.lit(route == "history"))
+
+    by_history = routed.filter(F.col("_by_history")).select("user_id", "business_id")
+    expanded = (by_history.join(dev, "user_id")
                 .join(sym, (F.col("business_id") == F.col("a")) & (F.col("j") == F.col("b")), "left")
                 .join(selfw, "business_id", "left"))
     w = (F.when(F.col("j") == F.col("business_id"), F.col("self_weight"))
          .otherwise(F.coalesce(F.col("weight"), F.lit(DEFAULT_WEIGHT))))
-    both = (expanded.groupBy("user_id", "business_id")
-            .agg(F.sum(w * F.col("d")).alias("num"), F.sum(F.abs(w)).alias("den")))
-    return _finish(pairs, users, businesses, both, base="mean_i")
+    history_sums = (expanded.groupBy("user_id", "business_id")
+                    .agg(F.sum(w * F.col("d")).alias("num"), F.sum(F.abs(w)).alias("den")))
+
+    by_neighbours = routed.filter(~F.col("_by_history")).select("user_id", "business_id")
+    totals = dev.groupBy("user_id").agg(F.sum("d").alias("_sd"), F.count(F.lit(1)).alias("_cnt"))
+    stored = (by_neighbours.join(sym, F.col("business_id") == F.col("a"))
+              .select("user_id", "business_id", F.col("b").alias("j"), "weight")
+              .join(dev, ["user_id", "j"])
+              .select("user_id", "business_id", ((F.col("weight") - DEFAULT_WEIGHT) * F.col("d")).alias("_cn"),
+                      (F.abs(F.col("weight")) - DEFAULT_WEIGHT).alias("_cd")))
+    own = (by_neighbours.join(dev.withColumnRenamed("j", "business_id"), ["user_id", "business_id"])
+           .join(selfw, "business_id")
+           .select("user_id", "business_id", ((F.col("self_weight") - DEFAULT_WEIGHT) * F.col("d")).alias("_cn"),
+                   (F.col("self_weight") - DEFAULT_WEIGHT).alias("_cd")))
+    corrections = stored.unionByName(own).groupBy("user_id", "business_id").agg(
+        F.sum("_cn").alias("_cn"), F.sum("_cd").alias("_cd"))
+    neighbour_sums = (by_neighbours.join(totals, "user_id").join(corrections, ["user_id", "business_id"], "left")
+                      .select("user_id", "business_id",
+                              (F.lit(DEFAULT_WEIGHT) * F.col("_sd") + F.coalesce("_cn", F.lit(0.0))).alias("num"),
+                              (F.lit(DEFAULT_WEIGHT) * F.col("_cnt") + F.coalesce("_cd", F.lit(0.0))).alias("den")))
+    return _finish(pairs, users, businesses, history_sums.unionByName(neighbour_sums), base="mean_i")
 
 
 def user_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None) -> DataFrame:

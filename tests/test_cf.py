@@ -1,6 +1,7 @@
 """Rating and collaborative-filtering jobs against brute-force SQL on the sf0.01 tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, run_duckdb
 from starling.plans import cf_jobs, cf_sql, ratings_jobs
@@ -32,3 +33,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), run_duckdb(sql, sf001))
+
+
+def test_item_cf_routes_agree(spark, sf001):
+    from starling.operators import cf
+    from starling.plans.common import load_scoring, load_training, materialise
+    train = materialise(load_training(spark, sf001))
+    pairs = load_scoring(spark, sf001)
+    auto = cf.item_cf(train, pairs)
+    for route in ("history", "neighbours"):
+        forced = cf.item_cf(train, pairs, route=route).withColumnRenamed("prediction", "forced")
+        joined = auto.join(forced, ["user_id", "business_id"])
+        assert joined.count() == auto.count()
+        assert joined.filter(F.abs(F.col("prediction") - F.col("forced")) > 1e-9).count() == 0
