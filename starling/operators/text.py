@@ -21,6 +21,16 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # built in one distributed pass and decomposed on the driver; larger vocabularies use ARPACK,
 # which never forms it but makes one pass over the rows per iteration.
 GRAM_MAX_TERMS = 3_000
+# Largest vocabulary-sized table (terms with idf, or terms with loadings) shipped to every task.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def _broadcast_if_bounded(table: DataFrame, bytes_per_row: int) -> DataFrame:
+    """Hint a broadcast only when the measured row count keeps the table under the limit;
+    beyond it the planner's shuffle join is used."""
+    if table.count() * bytes_per_row <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(table)
+    return table
 
 
 def tokens(text: str | Column = "text") -> Column:
@@ -61,10 +71,11 @@ def vocabulary(docs: DataFrame, doc_cols: list[str], size: int, max_n: int = 1,
 def tfidf(docs: DataFrame, doc_cols: list[str], vocab: DataFrame, max_n: int = 1, text: str = "text") -> DataFrame:
     """``doc_cols..., term, weight``: L2-normalised TF-IDF over the vocabulary.
 
-    The vocabulary is bounded by its size parameter, so it is broadcast to the term counts.
+    The vocabulary is bounded by its size parameter; it is broadcast when its measured size allows.
     """
     tc = term_counts(docs, doc_cols, max_n, text)
-    raw = tc.join(F.broadcast(vocab.select("term", "idf")), "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    terms = _broadcast_if_bounded(vocab.select("term", "idf"), bytes_per_row=96)
+    raw = tc.join(terms, "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norms = raw.groupBy(*doc_cols).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return raw.join(norms, doc_cols).select(*doc_cols, "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
@@ -86,7 +97,7 @@ def fit_svd_basis(weights: DataFrame, doc_cols: list[str], vocab: DataFrame, k:
     if n_terms == 0:
         return basis
     index = spark.createDataFrame(list(zip(terms, range(n_terms))), "term string, col int")
-    rows = (weights.join(F.broadcast(index), "term").groupBy(*doc_cols)
+    rows = (weights.join(_broadcast_if_bounded(index, bytes_per_row=80), "term").groupBy(*doc_cols)
             .agg(F.sort_array(F.collect_list(F.struct("col", "weight"))).alias("e")))
     # ARPACK makes one pass over the rows per iteration: cut the lineage once (a reliable
     # checkpoint survives a lost executor) and keep the vectors cached between passes.
@@ -133,11 +144,12 @@ def project(weights: DataFrame, doc_cols: list[str], loadings: DataFrame, k: int
     Documents without a vocabulary term get a zero vector only if present in ``weights``;
     callers left-join to their documents and fill zeros.
     """
-    scaled = weights.join(F.broadcast(loadings), "term").select(
-        *doc_cols, F.transform("loadings", lambda x: x * F.col("weight")).alias("v"))
-    zero = F.array_repeat(F.lit(0.0), k)
-    return scaled.groupBy(*doc_cols).agg(
-        F.aggregate(F.collect_list("v"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("topics"))
+    scaled = (weights.join(_broadcast_if_bounded(loadings, bytes_per_row=96 + 8 * k), "term")
+              .select(*doc_cols, "weight", "loadings"))
+    # One partial sum per component: a long document is reduced term by term, never listed.
+    sums = [F.sum(F.col("weight") * F.col("loadings")[i]).alias(f"_c{i}") for i in range(k)]
+    return (scaled.groupBy(*doc_cols).agg(*sums)
+            .select(*doc_cols, F.array(*[F.col(f"_c{i}") for i in range(k)]).alias("topics")))
 
 
 def zero_topics(k: int) -> Column:
