@@ -51,7 +51,10 @@ def ngrams(toks: Column, max_n: int = 2) -> Column:
 
 def term_counts(docs: DataFrame, doc_cols: list[str], max_n: int = 1, text: str = "text") -> DataFrame:
     """``doc_cols..., term, tf``: occurrences of each term in each document."""
-    exploded = docs.select(*doc_cols, F.explode(ngrams(tokens(text), max_n)).alias("term"))
+    # Tokens get their own projection: the n-gram lambda reads the array once per position, and
+    # an inlined tokenizer would be re-run for every position of every text.
+    toks = docs.select(*doc_cols, tokens(text).alias("_toks"))
+    exploded = toks.select(*doc_cols, F.explode(ngrams(F.col("_toks"), max_n)).alias("term"))
     return exploded.groupBy(*doc_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -18,12 +18,11 @@ def pair_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """Compare a pair's newly arrived rows with its counted rating; emit the change, if any."""
     best: tuple[int, float] | None = None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["rated_at_us", "stars"]).iloc[-1]
-        candidate = (int(top["rated_at_us"]), float(top["stars"]))
-        if best is None or candidate > best:
-            best = candidate
+        times, stars = pdf["rated_at_us"].to_numpy(), pdf["stars"].to_numpy()
+        for t, s in zip(times.tolist(), stars.tolist()):
+            candidate = (int(t), float(s))
+            if best is None or candidate > best:
+                best = candidate
     if best is None:
         return
     if state.exists:
