@@ -1,7 +1,7 @@
 """Find and remove passages of benchmark items in training documents.
 
 Items become a set of normalised word windows; documents are scanned window by window against
-it inside Spark's generated code, and only matches leave the scan.
+it, a match is verified by a second hash, and only matches leave the scan.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ from starling.llm.common import broadcast_if_small, lower_ascii, written
 
 # After lower-casing A-Z, words are runs of a-z, 0-9 and characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_WINDOWS = 1_000_000  # of about 100 bytes each; a larger set is joined by shuffling
+BROADCAST_WINDOWS = 1_000_000  # of about 60 bytes each; a larger set is joined by shuffling
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
-def _key(words: Column, at: Column, size: int) -> Column:
-    return F.xxhash64(*[F.get(words, at + i) for i in range(size)])
+def _windows(words: Column, size: int) -> Column:
+    """Every run of ``size`` words as (at, size, key, check): its place and two independent hashes."""
+    def window(at: Column) -> Column:
+        run = [F.get(words, at + i) for i in range(size)]
+        return F.struct(at.alias("at"), F.lit(size).alias("size"), F.xxhash64(*run).alias("key"), F.xxhash64(F.lit(size), *run).alias("check"))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0))), window)
 
 
 def item_windows(items: DataFrame, window: int = 10) -> DataFrame:
@@ -30,12 +34,9 @@ def item_windows(items: DataFrame, window: int = 10) -> DataFrame:
     An item of fewer words than ``window``, but not none, is one window.
     """
     words = items.select("item_id", _words(F.col("text")).alias("words")).filter(F.size("words") > 0)
-    size = F.least(F.size("words"), F.lit(window))
-    placed = words.withColumn("size", size).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
-    return (placed.select("item_id", "size", F.slice("words", F.col("at") + 1, F.col("size")).alias("gram"))
-            .groupBy("size", "gram").agg(F.collect_set("item_id").alias("item_ids"))
-            .select("size", F.coalesce(*[F.when(F.col("size") == n, _key(F.col("gram"), F.lit(0), n))
-                                         for n in range(1, window + 1)]).alias("key"), "gram", "item_ids"))
+    short = [F.when(F.size("words") == n, _windows(F.col("words"), n)) for n in range(1, window)]
+    found = words.select("item_id", F.inline(F.coalesce(*short, _windows(F.col("words"), window))))
+    return found.groupBy("size", "key", "check").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -50,20 +51,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())
     windows = broadcast_if_small(windows, BROADCAST_WINDOWS)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
-    placed = words.select("doc_id", "text_key", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
-    keys = [F.struct(F.lit(n).alias("size"), _key(F.col("words"), F.col("at"), n).alias("key")) for n in sizes]
-    if len(keys) == 1:
-        placed = placed.select("*", F.lit(sizes[0]).alias("size"), keys[0]["key"].alias("key"))
-    elif keys:
-        placed = placed.select("*", F.inline(F.array(*keys)))
-    else:
-        placed = placed.select("*", F.lit(0).alias("size"), F.lit(0).cast("long").alias("key"))
-    placed = placed.filter(F.col("at") + F.col("size") <= F.size("words"))
-    same_words = F.forall(F.sequence(F.lit(0), windows["size"] - 1),
-                          lambda i: F.get(placed["words"], placed["at"] + i) == F.get(windows["gram"], i))
-    matches = placed.join(windows, (placed["key"] == windows["key"]) & (placed["size"] == windows["size"]) & same_words)
+    runs = F.flatten(F.array(*[_windows(F.col("words"), n) for n in sizes or [window]]))
+    placed = words.select("doc_id", "text_key", F.size("words").alias("n_words"), F.inline(runs))
+    matches = placed.filter(F.col("at") + F.col("size") <= F.col("n_words")).join(windows, ["key", "check", "size"])
     hits = (matches.groupBy("doc_id", "text_key")
-            .agg(F.collect_set(F.struct("at", placed["size"].alias("size"))).alias("found"),
+            .agg(F.collect_set(F.struct("at", "size")).alias("found"),
                  F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
             .select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "item_ids",
                     F.array_sort(F.array_distinct(F.flatten(F.transform(
