@@ -26,7 +26,7 @@ from starling.llm.token_counts import UNITS
 
 # What the published vocabulary was trained on: contractions, words, numbers, other signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PARTS = 400_000  # encoded text parts a worker remembers before it starts afresh
+KNOWN_PARTS = 200_000  # encoded text parts a worker remembers before it starts afresh
 SHORT = 12  # bytes of the pieces of words that are worth remembering
 
 Tokens = tuple[int, ...]
@@ -169,11 +169,14 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in read_ranks(shared.value).items()}
-        for batch in batches:
-            ids, flat = batch.column("ids"), [token[i] for i in batch.column("ids").flatten().to_pylist()]
+        ranks = read_ranks(shared.value)
+        token = np.empty(max(ranks.values()) + 1, object)
+        token[list(ranks.values())] = list(ranks)
+        for batch in by_bytes(batches, "ids"):
+            ids = batch.column("ids")
+            flat = token[ids.flatten().to_numpy(zero_copy_only=False)]
             ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-            texts = [b"".join(flat[start:end]) for start, end in zip(ends, ends[1:])]
+            texts = [b"".join(flat[start:end].tolist()) for start, end in zip(ends, ends[1:])]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut so that each holds about ``most`` bytes of ``column``, one row at least."""
+    """Arrow batches cut so that each holds about ``most`` bytes (or numbers) of ``column``, one row at least."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
             if held and held + size > most:
@@ -70,3 +73,10 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
     """``df``, marked for broadcast if it has ``most_rows`` rows at most; count it only when it is cheap to."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """``docs`` with a column ``block`` that deals whole documents out into about equal amounts of text, and the number of blocks."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // block_bytes + 1
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")), blocks

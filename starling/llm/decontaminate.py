@@ -21,10 +21,10 @@ def _words(text: Column) -> Column:
 
 
 def _windows(words: Column, size: int) -> Column:
-    """Every run of ``size`` words as (at, size, key, check): its place and two independent hashes."""
+    """Every run of ``size`` words as (at, size, key, check): its place and hashes of all and of three of its words."""
     def window(at: Column) -> Column:
         run = [F.get(words, at + i) for i in range(size)]
-        return F.struct(at.alias("at"), F.lit(size).alias("size"), F.xxhash64(*run).alias("key"), F.xxhash64(F.lit(size), *run).alias("check"))
+        return F.struct(at.alias("at"), F.lit(size).alias("size"), F.xxhash64(*run).alias("key"), F.xxhash64(F.lit(size), run[0], run[size // 2], run[-1]).alias("check"))
     return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0))), window)
 
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import byte_pairs, chat_format, decontaminate, quality_model, quality_rules, token_counts, url_filter
+from starling.llm import (byte_pairs, chat_format, decontaminate, language_model, near_duplicates, quality_model,
+                          quality_rules, repeated_text, token_counts, url_filter)
 
 URL_RULES = (url_filter.Rule("net", "/", False), url_filter.Rule("example.net", "/en/", True),
              url_filter.Rule("example.com", "/de/", False), url_filter.Rule("org", "/fr/", True))
@@ -91,3 +92,22 @@ def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or reject every document by text rules with proven false-rejection bounds."""
     judged = quality_rules.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a word model; a tenth of the documents is held out."""
+    scored = language_model.score_texts(_table(spark, folder, "documents"), _fold("doc_id", 10) != 0)
+    return scored.withColumn("held_out", _fold("doc_id", 10) == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    cut = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("document.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document; the smallest id of a group stays."""
+    grouped = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
