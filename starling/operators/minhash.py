@@ -119,6 +119,7 @@ def similar_pairs_hashed(raters: DataFrame, signatures: DataFrame, threshold: fl
 
     ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
     """
+    check_threshold(threshold)
     bands = band_keys(signatures, n_band, n_hash // n_band)
     sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
     cands = candidate_pairs(bands, sizes if size_filter else None, threshold if size_filter else None)
@@ -127,14 +128,21 @@ def similar_pairs_hashed(raters: DataFrame, signatures: DataFrame, threshold: fl
             .select("business_id_1", "business_id_2", "similarity"))
 
 
+def check_threshold(threshold: float) -> None:
+    """Below 1/3 the bands miss more than 1% of the pairs, and a pair can share a single rater."""
+    if not 1 / 3 < threshold <= 1:
+        raise ValueError(f"the similarity threshold must be above 1/3 and at most 1, not {threshold}")
+
+
 def similar_pairs_exact(raters: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every business pair with Jaccard >= threshold (> 0), found without hashing.
+    """Every business pair with Jaccard >= threshold (above 1/3), found without hashing.
 
     A pair whose larger set has three or more raters needs an overlap of at least two, so the
     prefix-filtered pair counting of the Pearson weights finds it without ever expanding the
     largest rater group.  Pairs of sets with at most two raters each are counted directly.
     ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
     """
+    check_threshold(threshold)
     sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     ones = raters.withColumn("one", F.lit(1.0))
     overlap = (pair_statistics(ones, entity="business_id", group="user_id", value="one")

@@ -58,14 +58,17 @@ def term_counts(docs: DataFrame, doc_cols: list[str], max_n: int = 1, text: str
     return exploded.groupBy(*doc_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary(docs: DataFrame, doc_cols: list[str], size: int, max_n: int = 1, text: str = "text") -> DataFrame:
+def vocabulary(docs: DataFrame, size: int, max_n: int = 1, text: str = "text") -> DataFrame:
     """``term, count, df, idf`` for the ``size`` most frequent terms (ties by term).
 
-    ``docs`` has one row per document (repeats counted); ``doc_cols`` identify a row.
+    ``docs`` has one row per document, repeats counted.  Each row gives its terms once for the
+    count and its distinct terms once for ``df``, so both add up by term before the shuffle.
     """
     n_docs = docs.count()
-    tc = term_counts(docs, doc_cols, max_n, text)
-    stats = tc.groupBy("term").agg(F.sum("tf").alias("count"), F.count(F.lit(1)).alias("df"))
+    terms = docs.select(tokens(text).alias("_toks")).select(ngrams(F.col("_toks"), max_n).alias("_terms"))
+    marked = F.concat(F.transform("_terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("row"))),
+                      F.transform(F.array_distinct("_terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("row"))))
+    stats = terms.select(F.inline(marked)).groupBy("term").agg(F.sum("n").alias("count"), F.sum("row").alias("df"))
     top = stats.orderBy(F.col("count").desc(), F.col("term").asc()).limit(int(size))
     return top.select("term", "count", "df",
                       (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))

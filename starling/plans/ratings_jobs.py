@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starling.operators import ids
 from starling.operators.ratings import (bernoulli_sample, mean_ratings, rater_sets, rating_lists, rating_maps,
                                         split_usable, latest_per_pair)
 from starling.plans.common import load_scoring, load_training, write_table
-from starling.sources import read_holdout, read_ratings, read_with_row_key
+from starling.sources import read_holdout, read_ratings
 
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,23 @@ def business_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_ratings(spark: SparkSession, data_dir: str, fraction: float = 0.00025, seed: int = 7) -> DataFrame:
-    """Bernoulli sample keyed on each stored row's file and position, so it repeats exactly."""
-    rows = read_with_row_key(spark, data_dir, "ratings")
-    return bernoulli_sample(rows, fraction, seed, ["_file", "_row"]).drop("_file", "_row")
+    """Bernoulli sample keyed on each row's values, so it repeats however the rows are stored.
+
+    Identical rows are numbered, so that each of them has a draw of its own.
+    """
+    ratings = read_ratings(spark, data_dir)
+    copies = Window.partitionBy(*ratings.columns).orderBy(F.lit(0))
+    rows = ratings.withColumn("_copy", F.row_number().over(copies))
+    return bernoulli_sample(rows, fraction, seed, rows.columns).drop("_copy")
+
+
+def decoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings stored with integer codes and their id dictionary, read back with the string ids."""
+    ratings = read_ratings(spark, data_dir)
+    dictionary = write_table(spark, ids.id_dictionary(ratings, read_holdout(spark, data_dir)), "id-dictionary")
+    coded = ids.encode_ids(ratings, dictionary).select("user_idx", "business_idx", "stars", "rated_at")
+    coded = write_table(spark, coded, "coded-ratings")
+    return ids.decode_ids(coded, dictionary).select("user_idx", "business_idx", "user_id", "business_id", "stars", "rated_at")
 
 
 def id_universe(spark: SparkSession, data_dir: str) -> DataFrame:

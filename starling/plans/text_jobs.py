@@ -42,7 +42,7 @@ def fit_text_model(spark: SparkSession, rows: DataFrame, docs: DataFrame, size:
     ``rows`` has one row per stored text with ``_file, _row, text``; ``docs`` one row per
     distinct document with ``doc, text, copies``.
     """
-    vocab = materialise(tx.vocabulary(rows, ["_file", "_row"], size, max_n))
+    vocab = materialise(tx.vocabulary(rows, size, max_n))
     weights = tx.tfidf(docs, ["doc"], vocab, max_n)
     scaled = (weights.join(docs.select("doc", "copies"), "doc")
               .select("doc", "term", (F.col("weight") * F.sqrt(F.col("copies"))).alias("weight")))
@@ -77,7 +77,7 @@ def topics_of(docs: DataFrame, model: TextModel) -> DataFrame:
 
 def tip_ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = TIP_VOCABULARY) -> DataFrame:
     """The most frequent 1- and 2-grams of all tips with count, df and smoothed idf."""
-    return tx.vocabulary(read_with_row_key(spark, data_dir, "tips"), ["_file", "_row"], size, max_n=2)
+    return tx.vocabulary(read_tips(spark, data_dir), size, max_n=2)
 
 
 def tip_tfidf(spark: SparkSession, data_dir: str, size: int = TIP_VOCABULARY) -> DataFrame:
@@ -141,7 +141,7 @@ def review_model(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULA
 
 def review_vocabulary(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULARY) -> DataFrame:
     """The most frequent unigrams of all reviews with count, df and smoothed idf."""
-    return tx.vocabulary(read_with_row_key(spark, data_dir, "reviews"), ["_file", "_row"], size, max_n=1)
+    return tx.vocabulary(read_reviews(spark, data_dir), size, max_n=1)
 
 
 def review_tfidf(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULARY) -> DataFrame:
