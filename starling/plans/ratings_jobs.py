@@ -11,6 +11,8 @@ from starling.operators.ratings import (bernoulli_sample, mean_ratings, rater_se
 from starling.plans.common import load_scoring, load_training, write_table
 from starling.sources import read_holdout, read_ratings
 
+RATING = ("user_id", "business_id", "stars", "rated_at")
+
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate ratings, write unusable rows with a reason to a quarantine table, and write
@@ -54,10 +56,9 @@ def sampled_ratings(spark: SparkSession, data_dir: str, fraction: float = 0.0002
 
     Identical rows are numbered, so that each of them has a draw of its own.
     """
-    ratings = read_ratings(spark, data_dir)
-    copies = Window.partitionBy(*ratings.columns).orderBy(F.lit(0))
-    rows = ratings.withColumn("_copy", F.row_number().over(copies))
-    return bernoulli_sample(rows, fraction, seed, rows.columns).drop("_copy")
+    ratings = read_ratings(spark, data_dir).select(*RATING)
+    rows = ratings.withColumn("_copy", F.row_number().over(Window.partitionBy(*RATING).orderBy(F.lit(0))))
+    return bernoulli_sample(rows, fraction, seed, [*RATING, "_copy"]).drop("_copy")
 
 
 def decoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
