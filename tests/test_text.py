@@ -23,7 +23,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 def test_tfidf_worked_example(spark):
     docs = spark.createDataFrame([(1, "good food"), (2, "good service"), (3, "bad food")], "doc int, text string")
-    vocab = tx.vocabulary(docs, ["doc"], 100, max_n=2)
+    vocab = tx.vocabulary(docs, 100, max_n=2)
     w = {r.term: r.weight for r in tx.tfidf(docs, ["doc"], vocab, max_n=2).filter("doc = 1").collect()}
     assert w["good"] == pytest.approx(0.517856, abs=1e-6)
     assert w["food"] == pytest.approx(0.517856, abs=1e-6)
