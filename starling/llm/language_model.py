@@ -9,7 +9,6 @@ corpus; therefore texts are scored in blocks, each with the arcs of its own word
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log10
@@ -21,33 +20,32 @@ from pyspark.sql import functions as F
 
 from starling.llm.common import UPPER, by_bytes, in_blocks, written
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans(UPPER, UPPER.lower())
-END = ""  # the token that ends a text, and the context in which one begins
+LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
+END = b""  # the token that ends a text, and the context in which one begins
 CONTEXTS = 500  # most frequent tokens that are states of their own; bounds the shared arcs
 DISCOUNT = 0.5  # taken off each count, for words and pairs that were not seen
 BLOCK_BYTES = 12 << 20
 
 
-def tokens(text: str) -> list[str]:
-    """Words in ASCII lower case, then the end."""
-    return [*WORDS.findall(text.translate(LOWER)), END]
+def tokens(text: str) -> list[bytes]:
+    """Words between ASCII blanks, A-Z in lower case, then the end."""
+    return [*text.encode().translate(LOWER).split(), END]
 
 
 def _token_counts(blocks: DataFrame) -> DataFrame:
     """Each block's distinct tokens with their number in its training texts."""
     def count(group: pa.Table) -> pa.Table:
-        seen: Counter[str] = Counter()
+        seen: Counter[bytes] = Counter()
         for text, training in zip(group["text"], group["training"].to_pylist()):
             words = tokens(text.as_py())
             seen.update(words if training else dict.fromkeys(words, 0))
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(seen), pa.int32()),
-                         "token": pa.array(list(seen), pa.string()), "n": pa.array(list(seen.values()), pa.int64())})
+                         "token": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
 
-    return blocks.groupBy("block").applyInArrow(count, "block int, token string, n long")
+    return blocks.groupBy("block").applyInArrow(count, "block int, token binary, n long")
 
 
-def _pair_counts(texts: DataFrame, contexts: list[str]) -> np.ndarray:
+def _pair_counts(texts: DataFrame, contexts: list[bytes]) -> np.ndarray:
     """How often each of ``contexts`` follows each other one."""
     number, size = {token: i for i, token in enumerate(contexts)}, len(contexts)
 
@@ -65,7 +63,7 @@ def _pair_counts(texts: DataFrame, contexts: list[str]) -> np.ndarray:
     return np.bincount(sums["cell"].to_numpy(np.int64), sums["n"].to_numpy(np.int64), size * size).reshape(size, size)
 
 
-def _states(contexts: list[str], counts: np.ndarray, pairs: np.ndarray, total: int) -> dict[str, tuple[dict[str, float], float]]:
+def _states(contexts: list[bytes], counts: np.ndarray, pairs: np.ndarray, total: int) -> dict[bytes, tuple[dict[bytes, float], float]]:
     """For each context its arcs and the price of its failure arc, as log10-probabilities."""
     alone = (counts - DISCOUNT) / max(total, 1)
     states = {}
@@ -92,7 +90,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = by_block.groupBy("token").agg(F.sum("n").alias("count"))
     total, kinds = counts.filter("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = counts.filter("count > 0").orderBy(F.desc("count"), "token").limit(CONTEXTS).collect()
-    contexts = [row["token"] for row in frequent]
+    contexts = [bytes(row["token"]) for row in frequent]
     pairs = _pair_counts(texts.filter("training"), contexts) if contexts else np.zeros((0, 0))
     states = _states(contexts, np.array([row["count"] for row in frequent], float), pairs, total)
     shared = docs.sparkSession.sparkContext.broadcast(states)
@@ -103,14 +101,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         seen = dict(zip(words["token"].to_pylist(), words["count"].to_pylist()))
         root = {token: log10((n - DISCOUNT) / total) if n else unseen for token, n in seen.items()}
         base = {token: log10((n + 0.1) / base_total) for token, n in seen.items()}
-        rows, start = [], shared.value.get(END, ({}, 0.0))
+        known = {token: int(n > 0) for token, n in seen.items()}
+        states, empty = shared.value, ({}, 0.0)
+        rows, start = [], states.get(END, empty)
         for text in group["text"]:
             read, (arcs, failure), log = tokens(text.as_py()), start, 0.0
             for token in read:
                 arc = arcs.get(token)
                 log += failure + root[token] if arc is None else arc
-                arcs, failure = shared.value.get(token, ({}, 0.0))
-            rows.append((len(read), sum(seen[token] > 0 for token in read), sum(map(base.__getitem__, read)), log))
+                arcs, failure = states.get(token, empty)
+            rows.append((len(read), sum(map(known.__getitem__, read)), sum(map(base.__getitem__, read)), log))
         n_tokens, n_known, base_scores, scores = zip(*rows) if rows else ((),) * 4
         return pa.table({"doc_id": group["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
                          "train_tokens": pa.array([total] * len(rows), pa.int64()),
