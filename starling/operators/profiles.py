@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling.functions import TOP_LEVEL_CATEGORIES, char_length, two_digit_year
 
@@ -15,16 +16,23 @@ def known_ids(train: DataFrame, pairs: DataFrame, col: str) -> DataFrame:
     return train.select(col).unionByName(pairs.select(col)).distinct()
 
 
+def _length(table: DataFrame, col: str) -> Column:
+    """Elements of an array column, characters of a text column; NULL stays NULL."""
+    is_array = isinstance(table.schema[col].dataType, T.ArrayType)
+    return (F.array_size(col).cast("long") if is_array else char_length(col)).alias(f"{col}_len")
+
+
 def user_profiles(reviewers: DataFrame) -> DataFrame:
     """One row per user id with the nine numeric profile values.
 
     Repeated profile rows are identical copies, so any one of them represents the user.
+    ``friends`` and ``elite`` count by their characters if they are texts, by their elements if
+    they are arrays.
     """
     one = reviewers.dropDuplicates(["user_id"])
     return one.select(
         "user_id", "average_stars", "review_count", two_digit_year("member_since").alias("since_year"),
-        "useful", "funny", "cool", "fans", char_length("friends").alias("friends_len"),
-        char_length("elite").alias("elite_len"))
+        "useful", "funny", "cool", "fans", _length(one, "friends"), _length(one, "elite"))
 
 
 def business_profiles(venues: DataFrame) -> DataFrame:

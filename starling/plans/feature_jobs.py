@@ -17,10 +17,15 @@ from starling.plans.common import load_scoring, load_training, materialise
 from starling.sources import read_holdout, read_ratings, read_reviewers, read_reviews, read_tips, read_venues
 
 
+def known_user_profiles(spark: SparkSession, data_dir: str, reviewers: DataFrame) -> DataFrame:
+    """Nine numeric values of each profile in ``reviewers`` whose user is in a training or scoring pair."""
+    users = known_ids(read_ratings(spark, data_dir), read_holdout(spark, data_dir), "user_id")
+    return user_profiles(reviewers).join(users, "user_id", "left_semi")
+
+
 def reviewer_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine numeric user profile values for users seen in training or scoring pairs."""
-    users = known_ids(read_ratings(spark, data_dir), read_holdout(spark, data_dir), "user_id")
-    return user_profiles(read_reviewers(spark, data_dir)).join(users, "user_id", "left_semi")
+    return known_user_profiles(spark, data_dir, read_reviewers(spark, data_dir))
 
 
 def venue_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

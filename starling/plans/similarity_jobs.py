@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.operators import minhash
 from starling.plans.common import materialise
@@ -64,3 +65,16 @@ def similar_business_pairs(spark: SparkSession, data_dir: str, seed: int = 17) -
 def similar_business_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair with exact Jaccard >= 0.5, found without hashing."""
     return minhash.similar_pairs_exact(rater_pairs(spark, data_dir))
+
+
+def similar_business_pairs_recall(spark: SparkSession, data_dir: str, seed: int = 17,
+                                  thresholds: tuple[float, ...] = (0.5, 0.8)) -> DataFrame:
+    """How many of the truly similar pairs the hashed search reports, at each of ``thresholds``."""
+    raters = rater_pairs(spark, data_dir)
+    sigs = materialise(minhash.universal_family_signatures(raters, seed=seed))
+    reported = minhash.similar_pairs_hashed(raters, sigs).select("business_id_1", "business_id_2", F.lit(True).alias("found"))
+    pairs = minhash.similar_pairs_exact(raters).join(reported, ["business_id_1", "business_id_2"], "left")
+    levels = [F.struct(F.lit(t).alias("threshold"), F.count_if(F.col("similarity") >= t).alias("exact_pairs"),
+                       F.count_if((F.col("similarity") >= t) & F.col("found")).alias("found_pairs")) for t in thresholds]
+    return (pairs.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+            .withColumn("recall", F.try_divide("found_pairs", "exact_pairs")))

@@ -132,6 +132,13 @@ def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("doc", F.col("review_id")))
 
 
+def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative, neutral, positive and compound scores of every distinct review."""
+    lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
+    reviews = read_reviews(spark, data_dir).select("review_id", "text").dropDuplicates(["review_id"])
+    return tx.with_sentiment(reviews, "text", lexicon, "s").select("review_id", *_sentiment_columns())
+
+
 def review_model(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULARY,
                  k: int = REVIEW_TOPICS) -> TextModel:
     rows = read_with_row_key(spark, data_dir, "reviews")

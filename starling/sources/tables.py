@@ -125,6 +125,13 @@ def read_pair_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_rating_csv(spark, path).select("user_id", "business_id")
 
 
+def read_reviewer_json(spark: SparkSession, path: str) -> DataFrame:
+    """User profiles from JSON lines whose ``friends`` and ``elite`` are arrays; bad lines fail."""
+    lists = {"friends", "elite"}
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(S) if f.name in lists else f.dataType) for f in REVIEWERS])
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the stored tables (``reviewers``, ``venues``, ``tips``, ``reviews``, ...) from JSON
     lines, with that table's declared schema; unknown fields are ignored, bad lines fail."""

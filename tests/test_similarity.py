@@ -43,3 +43,12 @@ def test_hashed_pairs_ignore_row_order(spark, sf001):
     a = minhash.similar_pairs_hashed(a_raters, minhash.universal_family_signatures(ratings))
     b = minhash.similar_pairs_hashed(b_raters, minhash.universal_family_signatures(shuffled))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_recall_counts_the_reported_pairs(spark, sf001):
+    low, high = similarity_jobs.similar_business_pairs_recall(spark, sf001).orderBy("threshold").collect()
+    exact = similarity_jobs.similar_business_pairs_exact(spark, sf001)
+    assert (low["threshold"], low["exact_pairs"]) == (0.5, exact.count())
+    assert (high["threshold"], high["exact_pairs"]) == (0.8, exact.filter("similarity >= 0.8").count())
+    assert low["found_pairs"] == similarity_jobs.similar_business_pairs(spark, sf001).count()
+    assert low["recall"] == low["found_pairs"] / low["exact_pairs"] >= 0.99

@@ -66,3 +66,13 @@ def test_prediction_and_pair_files_round_trip(spark):
     with open(os.path.join(path, sorted(f for f in os.listdir(path) if f.endswith(".csv"))[0])) as f:
         assert f.readline().strip() == "business_id_1,business_id_2,similarity"
     assert read_similar_pairs(spark, path).filter(F.col("similarity") < 0.5).count() == 0
+
+
+def test_profiles_with_arrays_count_elements(spark, tmp_path):
+    from starling.operators.profiles import user_profiles
+    from starling.sources import read_reviewer_json
+    # Profiles made up for this test.
+    (tmp_path / "users.json").write_text(
+        '{"user_id": "a", "friends": ["b", "c", "c"], "elite": [], "fans": 4}\n{"user_id": "b", "elite": ["2018"]}\n')
+    rows = user_profiles(read_reviewer_json(spark, str(tmp_path / "users.json"))).orderBy("user_id").collect()
+    assert [(r.friends_len, r.elite_len, r.fans) for r in rows] == [(3, 0, 4), (None, 1, None)]

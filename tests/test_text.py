@@ -67,3 +67,16 @@ def test_sentiment_rules(spark):
     assert out["g"].compound == 0 and out["g"].neu == 0
     for s in out.values():
         assert -1 <= s.compound <= 1
+
+
+def test_review_sentiment_of_each_review_once(spark, tmp_path):
+    # Reviews made up for this test.
+    rows = [("a", "The food was good!"), ("a", "The food was good!"), ("b", "A table by the door."), ("c", "")]
+    reviews = spark.createDataFrame(rows, "review_id string, text string")
+    reviews.write.parquet(str(tmp_path / "reviews.parquet"))
+    spark.createDataFrame([("good", 1.9)], "token string, valence double").write.parquet(str(tmp_path / "lexicon.parquet"))
+    scores = {r.review_id: r for r in text_jobs.review_sentiment_scores(spark, str(tmp_path)).collect()}
+    assert len(scores) == 3
+    assert scores["a"].compound == pytest.approx(2.192 / (2.192 ** 2 + 15) ** 0.5, abs=1e-3)
+    assert scores["b"][1:] == (0.0, 1.0, 0.0, 0.0)
+    assert scores["c"][1:] == (0.0, 0.0, 0.0, 0.0)
