@@ -1,4 +1,4 @@
-"""Boosted models: ensemble sums, residual epochs, learning curves, quality bars and the SVD transform."""
+"""Boosted models: ensemble sums, epochs that share the label, learning curves, quality bars and the SVD transform."""
 
 import math
 
@@ -35,7 +35,7 @@ def test_ensemble_is_clamped_sum_of_members(spark, sf0001):
         assert r.prediction == pytest.approx(min(5.0, max(1.0, r.raw)), abs=1e-12)
 
 
-def test_epochs_fit_the_residual(spark):
+def test_every_epoch_adds_its_share_of_the_label(spark):
     # Made-up rows for the test: the label is a step function of the single feature.
     data = [([float(i % 10)], 1.0 + (i % 10 >= 5) * 3.0 + 0.1 * (i % 3)) for i in range(400)]
     df = spark.createDataFrame(data, "features array<double>, label double")
@@ -46,6 +46,7 @@ def test_epochs_fit_the_residual(spark):
     for k in range(1, 4):
         errors.append(_rmse(gb.ensemble_raw(models[:k], df), pred="raw"))
     assert errors[0] > errors[1] > errors[2]
+    assert errors[2] < 0.3  # the label's standard deviation is 1.5
 
 
 def test_learning_curve_has_a_row_per_tree(spark, sf0001):
