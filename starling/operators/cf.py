@@ -7,10 +7,9 @@ Item-based CF for user u and business i, with means over all training ratings:
 
 Unknown ids fall back to mean(u), mean(i) or 3.75.  User-based CF is the transpose.
 
-Both jobs expand each pair only along a side whose size is bounded by one user's history:
-item CF joins the pair to the user's ratings; user CF starts from the sparse user-weight table
-and the neighbours' ratings, and covers the 0.5 default weights with per-business sums, so a
-business with a huge rater list is never expanded per pair.
+Each pair is expanded along the shorter of two lists: the user's ratings or the business's stored
+neighbours, where per-user sums cover the 0.5 default weights.  So neither a very active user nor
+a business with a huge rater list is expanded for each of its pairs.
 """
 
 from __future__ import annotations
@@ -50,13 +49,12 @@ def _means(train: DataFrame):
     return users, businesses
 
 
-def _finish(pairs: DataFrame, users: DataFrame, businesses: DataFrame, both: DataFrame,
-            base: str) -> DataFrame:
+def _finish(pairs: DataFrame, users: DataFrame, businesses: DataFrame, both: DataFrame) -> DataFrame:
     """Attach the fallback branches to the CF sums of the pairs with both ids known."""
     p = (pairs.join(users, "user_id", "left").join(businesses, "business_id", "left")
          .join(both, ["user_id", "business_id"], "left"))
     n, d = F.col("num"), F.col("den")
-    cf = F.when(F.abs(n) < ZERO_TOLERANCE, F.lit(PRIOR_STARS)).otherwise(F.col(base) + n / d)
+    cf = F.when(F.abs(n) < ZERO_TOLERANCE, F.lit(PRIOR_STARS)).otherwise(F.col("mean_i") + n / d)
     u_known, i_known = F.col("mean_u").isNotNull(), F.col("mean_i").isNotNull()
     prediction = (F.when(~u_known & ~i_known, F.lit(PRIOR_STARS))
                   .when(~i_known, F.col("mean_u"))
@@ -126,45 +124,20 @@ def item_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None
                       .select("user_id", "business_id",
                               (F.lit(DEFAULT_WEIGHT) * F.col("_sd") + F.coalesce("_cn", F.lit(0.0))).alias("num"),
                               (F.lit(DEFAULT_WEIGHT) * F.col("_cnt") + F.coalesce("_cd", F.lit(0.0))).alias("den")))
-    return _finish(pairs, users, businesses, history_sums.unionByName(neighbour_sums), base="mean_i")
+    return _finish(pairs, users, businesses, history_sums.unionByName(neighbour_sums))
 
 
-def user_cf(train: DataFrame, pairs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """User-based CF prediction for every distinct pair of ``pairs`` (transpose of :func:`item_cf`).
+def _swapped(df: DataFrame, *others: str) -> DataFrame:
+    return df.select(F.col("business_id").alias("user_id"), F.col("user_id").alias("business_id"), *others)
 
-    N and D split into the default part, 0.5 * (sum over all raters of i), which is a
-    per-business aggregate, plus corrections from the sparse weight table only.
+
+def user_cf(train: DataFrame, pairs: DataFrame) -> DataFrame:
+    """User-based CF prediction for every distinct pair of ``pairs``: item CF with both ids swapped.
+
+    Each pair is expanded along the business's raters or the user's stored neighbours, whichever
+    are fewer; a neighbour's other ratings are never read.
     """
-    pairs = pairs.select("user_id", "business_id").distinct()
-    if weights is None:
-        weights = user_weights(train, users=pairs.select("user_id"))
-    users, businesses = _means(train)
-    selfw = self_weights(train, "user_id")
-    dev = (train.join(users, "user_id")
-           .select("user_id", "business_id", (F.col("stars") - F.col("mean_u")).alias("e")))
-    per_business = dev.groupBy("business_id").agg(F.sum("e").alias("sum_e"), F.count(F.lit(1)).alias("cnt"))
-    known = pairs.join(users.select("user_id"), "user_id", "left_semi").join(businesses.select("business_id"),
-                                                                          "business_id", "left_semi")
-    sym = symmetric(weights.select(F.col("user_id_1").alias("e1"), F.col("user_id_2").alias("e2"), "weight"))
-    sym = sym.join(known.select(F.col("user_id").alias("a")).distinct(), "a", "left_semi")
-    neighbour = (sym.join(dev.withColumnRenamed("user_id", "b"), "b")
-                 .select(F.col("a").alias("user_id"), "business_id",
-                         ((F.col("weight") - DEFAULT_WEIGHT) * F.col("e")).alias("dn"),
-                         (F.abs(F.col("weight")) - DEFAULT_WEIGHT).alias("dd"))
-                 .join(known, ["user_id", "business_id"], "left_semi")
-                 .groupBy("user_id", "business_id").agg(F.sum("dn").alias("sn"), F.sum("dd").alias("sd")))
-    own = (dev.join(selfw, "user_id")
-           .select("user_id", "business_id", ((F.col("self_weight") - DEFAULT_WEIGHT) * F.col("e")).alias("on"),
-                   (F.col("self_weight") - DEFAULT_WEIGHT).alias("od")))
-    both = (known.join(per_business, "business_id")
-            .join(neighbour, ["user_id", "business_id"], "left")
-            .join(own, ["user_id", "business_id"], "left")
-            .select("user_id", "business_id",
-                    (F.lit(DEFAULT_WEIGHT) * F.col("sum_e") + F.coalesce("sn", F.lit(0.0))
-                     + F.coalesce("on", F.lit(0.0))).alias("num"),
-                    (F.lit(DEFAULT_WEIGHT) * F.col("cnt") + F.coalesce("sd", F.lit(0.0))
-                     + F.coalesce("od", F.lit(0.0))).alias("den")))
-    return _finish(pairs, users, businesses, both, base="mean_u")
+    return _swapped(item_cf(_swapped(train, "stars"), _swapped(pairs)), "prediction")
 
 
 def cold_start(train: DataFrame, pairs: DataFrame) -> DataFrame:
