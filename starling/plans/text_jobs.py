@@ -181,9 +181,8 @@ def review_user_topic_means(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", "n", F.array(*[F.col(f"_t{i}") for i in range(k)]).alias("topics")))
 
 
-def review_profiles(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+def review_profiles(spark: SparkSession, data_dir: str, key: str, model: TextModel) -> DataFrame:
     """Per ``key``: mean sentiment, mean topic vector and mean two-digit year of distinct reviews."""
-    model = review_model(spark, data_dir)
     lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
     docs = materialise(distinct_reviews(spark, data_dir))
     t = topics_of(docs.select("doc", "text"), model)
@@ -199,8 +198,8 @@ def review_profiles(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
 
 
 def review_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_profiles(spark, data_dir, "user_id")
+    return review_profiles(spark, data_dir, "user_id", review_model(spark, data_dir))
 
 
 def review_business_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_profiles(spark, data_dir, "business_id")
+    return review_profiles(spark, data_dir, "business_id", review_model(spark, data_dir))
