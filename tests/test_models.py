@@ -96,3 +96,15 @@ def test_training_and_scoring_rows_are_one_per_pair(spark, sf0001):
     assert rows.filter("role = 'train'").count() == load_training(spark, sf0001).count()
     assert rows.filter("role = 'score'").count() == load_scoring(spark, sf0001).count()
     assert rows.groupBy("user_id", "business_id", "role").count().filter("count > 1").count() == 0
+
+
+def test_hybrid_rows_to_score_do_not_depend_on_the_training_rows_built_beside_them(spark, sf0001):
+    alone = {(r.user_id, r.business_id): r.features for r in model_jobs.hybrid_feature_rows(spark, sf0001).collect()}
+    table = model_jobs.hybrid_table(spark, sf0001, True).filter("role = 'score'")
+    beside = table.select("user_id", "business_id", model_jobs.hybrid_vector(True).alias("features")).collect()
+    assert len(alone) == len(beside) == load_scoring(spark, sf0001).count()
+    for r in beside:
+        got = alone[r.user_id, r.business_id]
+        assert len(got) == 89
+        assert [x is None for x in got] == [x is None for x in r.features]
+        assert [x for x in got if x is not None] == pytest.approx([x for x in r.features if x is not None], abs=1e-6)
