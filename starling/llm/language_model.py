@@ -1,30 +1,34 @@
 """Log-probabilities of texts under a word model learned from the corpus itself.
 
-The model is a backoff automaton.  Its states are the context of a frequent word and the empty
-context; an arc carries the log-probability of the next word, and where a state has no arc for
-it, a failure arc leads to the empty context at a price.  A text is read once from left to
-right.  Every word of the corpus has an arc from the empty context, so the model grows with the
-corpus; therefore texts are scored in blocks, each with the arcs of its own words only.
+The model is a backoff automaton.  Its states are the context of each word of the corpus and the
+empty context; an arc carries the log-probability of a word that was seen after the context, and
+where a state has no arc for it, a failure arc leads to the empty context at a price.  A text is
+read once from left to right.  States and arcs grow with the corpus; therefore texts are scored
+in blocks, each with the states and arcs of its own texts only.
+
+Pairs of words are counted by 64-bit hashes.  Every block sends its distinct pairs, in order and
+cut into ranges of hashes, and gets the totals back in the same order.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from math import log10
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.common import UPPER, by_bytes, in_blocks, written
+from starling.llm.common import UPPER, in_blocks, written
 
 LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 END = b""  # the token that ends a text, and the context in which one begins
-CONTEXTS = 500  # most frequent tokens that are states of their own; bounds the shared arcs
 DISCOUNT = 0.5  # taken off each count, for words and pairs that were not seen
 BLOCK_BYTES = 12 << 20
+PART = 100_000  # tokens held as Python objects at a time
+PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: str) -> list[bytes]:
@@ -32,47 +36,85 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().translate(LOWER).split(), END]
 
 
-def _token_counts(blocks: DataFrame) -> DataFrame:
-    """Each block's distinct tokens with their number in its training texts."""
-    def count(group: pa.Table) -> pa.Table:
-        seen: Counter[bytes] = Counter()
-        for text, training in zip(group["text"], group["training"].to_pylist()):
-            words = tokens(text.as_py())
-            seen.update(words if training else dict.fromkeys(words, 0))
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(seen), pa.int32()),
-                         "token": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
+class _Block(NamedTuple):
+    """The texts of a block, one after another, as numbers of distinct tokens and pairs."""
+    kinds: pa.Array  # distinct tokens
+    before: np.ndarray  # for each token read, the number of its context
+    read: np.ndarray
+    lengths: np.ndarray  # tokens per text
+    pairs: np.ndarray  # sorted hashes of the distinct pairs
+    pair: np.ndarray  # for each token read, the place in ``pairs`` of its context and itself
 
-    return blocks.groupBy("block").applyInArrow(count, "block int, token binary, n long")
 
+def _read_block(texts: pa.ChunkedArray) -> _Block:
+    parts, words, lengths = [], [END], []
+    for text in texts:
+        own = tokens(text.as_py())
+        words += own
+        lengths.append(len(own))
+        if len(words) >= PART:
+            parts.append(pa.array(words, pa.binary()))
+            words = []
+    coded = pa.concat_arrays([*parts, pa.array(words, pa.binary())]).dictionary_encode()
+    ids = coded.indices.to_numpy()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    pairs, pair = np.unique(hashes[ids[:-1]] * PRIME + hashes[ids[1:]], return_inverse=True)
+    return _Block(coded.dictionary, ids[:-1], ids[1:], np.array(lengths), pairs, pair)
 
-def _pair_counts(texts: DataFrame, contexts: list[bytes]) -> np.ndarray:
-    """How often each of ``contexts`` follows each other one."""
-    number, size = {token: i for i, token in enumerate(contexts)}, len(contexts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(size * size, np.int64)
-        for batch in by_bytes(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                ids = np.array([number.get(token, -1) for token in [END, *tokens(text)]])
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                np.add.at(cells, ids[:-1][both] * size + ids[1:][both], 1)
-        used = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": used, "n": cells[used]})
+def _in_training(group: pa.Table, block: _Block) -> np.ndarray:
+    return np.repeat(group["training"].to_numpy(), block.lengths)
 
-    sums = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    return np.bincount(sums["cell"].to_numpy(np.int64), sums["n"].to_numpy(np.int64), size * size).reshape(size, size)
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part.as_py(), kind) for part in column])
 
-def _states(contexts: list[bytes], counts: np.ndarray, pairs: np.ndarray, total: int) -> dict[bytes, tuple[dict[bytes, float], float]]:
-    """For each context its arcs and the price of its failure arc, as log10-probabilities."""
-    alone = (counts - DISCOUNT) / max(total, 1)
-    states = {}
-    for i, context in enumerate(contexts):
-        seen = np.flatnonzero(pairs[i])
-        after = (pairs[i, seen] - DISCOUNT) / counts[i]
-        failure = log10(max(1 - after.sum(), 1e-12) / max(1 - alone[seen].sum(), 1e-12))
-        states[context] = dict(zip([contexts[j] for j in seen], np.log10(after).tolist())), failure
-    return states
+
+def _pair_totals(blocks: DataFrame, n_ranges: int) -> DataFrame:
+    """For each block and range of hashes, how often its pairs occur in all training texts.
+
+    ``first`` marks every pair seen in training once, in one of the blocks that hold it.
+    """
+    def send(group: pa.Table) -> pa.Table:
+        block = _read_block(group["text"])
+        n = np.bincount(block.pair[_in_training(group, block)], minlength=len(block.pairs))
+        ranges = (block.pairs >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+        used, starts = np.unique(ranges, return_index=True)
+        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(ranges)])]
+        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(used), pa.int32()), "range": pa.array(used.astype(np.int32)),
+                         "pairs": pa.array([block.pairs[part].tobytes() for part in parts], pa.binary()),
+                         "n": pa.array([n[part].tobytes() for part in parts], pa.binary())})
+
+    def add(group: pa.Table) -> pa.Table:
+        _, least, place = np.unique(_joined(group["pairs"], np.uint64), return_index=True, return_inverse=True)
+        totals = np.bincount(place, _joined(group["n"], np.int64)).astype(np.int64)
+        first = np.zeros(len(place), bool)
+        first[least] = totals > 0
+        cuts = np.cumsum(pc.binary_length(group["pairs"]).to_numpy() // 8)[:-1]
+        return pa.table({"block": group["block"], "range": group["range"],
+                         "totals": pa.array([part.tobytes() for part in np.split(totals[place], cuts)], pa.binary()),
+                         "first": pa.array([part.tobytes() for part in np.split(first, cuts)], pa.binary())})
+
+    sent = blocks.groupBy("block").applyInArrow(send, "block int, range int, pairs binary, n binary")
+    return sent.groupBy("range").applyInArrow(add, "block int, range int, totals binary, first binary")
+
+
+def _token_counts(blocks: DataFrame, pair_totals: DataFrame) -> DataFrame:
+    """Each block's distinct tokens with their number in its training texts.
+
+    Summed over all blocks, ``followers`` is the number of different tokens seen after a token.
+    """
+    def count(group: pa.Table, totals: pa.Table) -> pa.Table:
+        block = _read_block(group["text"])
+        context = np.zeros(len(block.pairs), np.int64)
+        context[block.pair] = block.before
+        first = _joined(totals.sort_by("range")["first"], bool)
+        n = np.bincount(block.read[_in_training(group, block)], minlength=len(block.kinds))
+        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(n), pa.int32()), "token": block.kinds,
+                         "n": n, "followers": np.bincount(context[first], minlength=len(n))})
+
+    return blocks.groupBy("block").cogroup(pair_totals.groupBy("block")).applyInArrow(
+        count, "block int, token binary, n long, followers long")
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -85,37 +127,33 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored and counted each; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    blocks, _ = in_blocks(texts, BLOCK_BYTES)
-    by_block = written(_token_counts(blocks), "block-tokens")
-    counts = by_block.groupBy("token").agg(F.sum("n").alias("count"))
+    blocks, n_blocks = in_blocks(texts, BLOCK_BYTES)
+    pair_totals = written(_pair_totals(blocks, n_blocks), "pair-totals")
+    by_block = written(_token_counts(blocks, pair_totals), "block-tokens")
+    counts = by_block.groupBy("token").agg(F.sum("n").alias("count"), F.sum("followers").alias("followers"))
     total, kinds = counts.filter("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter("count > 0").orderBy(F.desc("count"), "token").limit(CONTEXTS).collect()
-    contexts = [bytes(row["token"]) for row in frequent]
-    pairs = _pair_counts(texts.filter("training"), contexts) if contexts else np.zeros((0, 0))
-    states = _states(contexts, np.array([row["count"] for row in frequent], float), pairs, total)
-    shared = docs.sparkSession.sparkContext.broadcast(states)
-    unseen = log10(DISCOUNT * kinds / total) if total else 0.0
     base_total = total + 0.1 * (kinds + 1)
 
-    def score(group: pa.Table, words: pa.Table) -> pa.Table:
-        seen = dict(zip(words["token"].to_pylist(), words["count"].to_pylist()))
-        root = {token: log10((n - DISCOUNT) / total) if n else unseen for token, n in seen.items()}
-        base = {token: log10((n + 0.1) / base_total) for token, n in seen.items()}
-        known = {token: int(n > 0) for token, n in seen.items()}
-        states, empty = shared.value, ({}, 0.0)
-        rows, start = [], states.get(END, empty)
-        for text in group["text"]:
-            read, (arcs, failure), log = tokens(text.as_py()), start, 0.0
-            for token in read:
-                arc = arcs.get(token)
-                log += failure + root[token] if arc is None else arc
-                arcs, failure = states.get(token, empty)
-            rows.append((len(read), sum(map(known.__getitem__, read)), sum(map(base.__getitem__, read)), log))
-        n_tokens, n_known, base_scores, scores = zip(*rows) if rows else ((),) * 4
-        return pa.table({"doc_id": group["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-                         "train_tokens": pa.array([total] * len(rows), pa.int64()),
-                         "base_score": pa.array(base_scores, pa.float64()), "score": pa.array(scores, pa.float64())})
-
-    needed = by_block.select("block", "token").join(counts, "token").select("block", "token", "count")
-    return blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+    def score(group: pa.Table, model: pa.Table) -> pa.Table:
+        block = _read_block(group["text"])
+        words, arcs = model.filter(pc.is_valid(model["token"])), model.filter(pc.is_valid(model["range"])).sort_by("range")
+        place = pc.index_in(block.kinds, words["token"].combine_chunks()).to_numpy()
+        count, followers = (words[name].to_numpy()[place] for name in ("count", "followers"))
+        seen = _joined(arcs["totals"], np.int64)[block.pair]
+        alone = np.where(count > 0, count - DISCOUNT, DISCOUNT * kinds) / total if total else np.ones(len(count))
+        failure = np.where(count > 0, DISCOUNT * followers / np.maximum(count, 1), 1.0)
+        backed_off = failure[block.before] * alone[block.read]
+        arc = np.maximum(seen - DISCOUNT, 0) / np.maximum(count[block.before], 1) + backed_off
+        starts = np.cumsum(block.lengths) - block.lengths
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, starts)
+
+        return pa.table({"doc_id": group["doc_id"], "n_tokens": block.lengths, "n_known": per_text((count > 0).astype(np.int64)[block.read]),
+                         "train_tokens": np.full(len(starts), total, np.int64),
+                         "base_score": per_text(np.log10((count + 0.1) / base_total)[block.read]), "score": per_text(np.log10(arc))})
+
+    needed = written(by_block.select("block", "token").join(counts, "token").select("block", "token", "count", "followers"), "needed-tokens")
+    model = needed.unionByName(pair_totals.select("block", "range", "totals"), allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -92,6 +92,30 @@ def test_word_model_has_exact_counts_and_beats_single_words(documents, texts):
     assert language_model.score_texts(docs.limit(0), training).isEmpty()
 
 
+def test_word_model_holds_every_pair_of_the_corpus(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    rng = random.Random(5)
+    made = [" ".join(f"w{i} v{i}" for i in rng.choices(range(900), k=20)) for _ in range(400)]
+    docs = documents(*made, "w1 v1 new w2")
+    pairs, counts = Counter(), Counter()
+    for text in made:
+        read = language_model.tokens(text)
+        counts.update(read)
+        pairs.update(zip([language_model.END, *read], read))
+    followers, total = Counter(context for context, _ in pairs), sum(counts.values())
+
+    def probability(context, token):
+        alone = (counts[token] - 0.5 if counts[token] else 0.5 * len(counts)) / total
+        if not counts[context]:
+            return alone
+        return max(pairs[context, token] - 0.5, 0) / counts[context] + 0.5 * followers[context] / counts[context] * alone
+
+    assert sum(probability(b"w1", token) for token in [*counts, b"new"]) == pytest.approx(1)
+    for row in language_model.score_texts(docs, F.col("doc_id") < 400).collect():
+        read = language_model.tokens([*made, "w1 v1 new w2"][row.doc_id])
+        assert row.score == pytest.approx(sum(log10(probability(*pair)) for pair in zip([language_model.END, *read], read)))
+
+
 def _labelled(spark, n: int):
     rng = random.Random(8)
     rows = []
