@@ -1,10 +1,11 @@
 """Rule-based filtering whose cutoffs keep a bound on wrongly rejected documents.
 
-Each rule rejects a document when one of its measures exceeds a cutoff.  Cutoffs are learned
-from labelled documents, apart for each stratum (such as a language): going from lenient to
-strict, a cutoff stays admissible while an exact binomial test shows that at most the allowed
-share of good documents is rejected.  The test's level is shared out over all rules and
-strata, so the bounds hold together with the given confidence.
+Each rule rejects a document when its measure exceeds a cutoff, the same for all rules.  Cutoffs
+are learned from labelled documents, apart for each stratum (such as a language): going from
+lenient to strict, a cutoff stays admissible while an exact binomial test shows that all rules
+together reject at most the allowed share of good documents.  As the order is fixed, each test
+has the stratum's whole level; the level is shared out over the strata only, so the bounds hold
+together with the given confidence.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from starling.llm.common import broadcast_if_small, written
 
 BLANKS = r"[\x20\x09-\x0D]+"
-RULES = ("symbols", "capitals", "repeated_lines", "repeated_words")
 STEPS = 20  # cutoffs are multiples of 1 / STEPS
 BROADCAST_STRATA = 10_000
 
@@ -55,12 +55,12 @@ def text_statistics(docs: DataFrame, stratum: str) -> DataFrame:
     return placed.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("windows")
 
 
-def _measures() -> dict[str, Column]:
-    """What the rules look at, each from 0 (harmless) to 1."""
+def _step() -> Column:
+    """The largest of the rules' measures, each from 0 (harmless) to 1, in steps rounded up."""
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.least(F.try_divide(F.col(part), F.col(whole)), F.lit(1.0)), F.lit(0.0))
-    return {"symbols": share("n_symbols", "n_words"), "capitals": share("n_capitals", "word_chars"),
-            "repeated_lines": share("n_dup_lines", "n_lines"), "repeated_words": share("n_repeat_words", "n_words")}
+    return F.ceil(STEPS * F.greatest(share("n_symbols", "n_words"), share("n_capitals", "word_chars"),
+                                     share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")))
 
 
 def _at_most(k: Column, n: Column, share: float) -> Column:
@@ -76,7 +76,7 @@ def _at_most(k: Column, n: Column, share: float) -> Column:
 
 
 def safe_cutoffs(statistics: DataFrame, labels: DataFrame, false_rejections: float = 0.04, error: float = 0.05) -> DataFrame:
-    """One row per stratum with a cutoff for each rule, null where none is proven safe.
+    """``stratum`` and the ``cutoff`` of all its rules, for strata where one is proven safe.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  With probability 1 - ``error``, all
     rules together reject at most ``false_rejections`` of the good documents of each stratum.
@@ -84,22 +84,19 @@ def safe_cutoffs(statistics: DataFrame, labels: DataFrame, false_rejections: flo
     documents is taken.  Null labels are left out; of contradicting labels the lowest counts.
     """
     truth = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    measured = F.array(*[F.struct(F.lit(rule).alias("rule"), F.ceil(value * STEPS).alias("step")) for rule, value in _measures().items()])
-    counted = (statistics.join(truth, "doc_id").select("stratum", "quality", F.inline(measured))
-               .groupBy("stratum", "rule", "step")
+    counted = (statistics.join(truth, "doc_id").groupBy("stratum", _step().alias("step"))
                .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")))
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
-    stricter, all_steps = above.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("stratum", "rule")
-    n_strata = counted.select("stratum").distinct().count()
-    level, share = error / (len(RULES) * max(n_strata, 1)), false_rejections / len(RULES)
+    above = Window.partitionBy("stratum").orderBy(F.desc("step"))
+    stricter, all_steps = above.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("stratum")
+    level = error / max(counted.select("stratum").distinct().count(), 1)
     lost = counted.select(
         "*", F.coalesce(F.sum("good").over(stricter), F.lit(0)).alias("good_out"),
         F.coalesce(F.sum("bad").over(stricter), F.lit(0)).alias("bad_out"), F.sum("good").over(all_steps).alias("n_good"))
-    tested = lost.withColumn("safe", F.when(F.col("good_out") < share * F.col("n_good"),
-                                            _at_most(F.col("good_out"), F.col("n_good"), share) <= level).otherwise(False))
+    tested = lost.withColumn("safe", F.when(F.col("good_out") < false_rejections * F.col("n_good"),
+                                            _at_most(F.col("good_out"), F.col("n_good"), false_rejections) <= level).otherwise(False))
     admissible = tested.withColumn("safe", F.min("safe").over(above)).filter("safe")
-    best = admissible.groupBy("stratum", "rule").agg(F.max_by("step", F.struct(F.col("bad_out") - F.col("good_out"), "step")).alias("step"))
-    return best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first(F.col("step") / STEPS))
+    best = F.max_by("step", F.struct(F.col("bad_out") - F.col("good_out"), "step"))
+    return admissible.groupBy("stratum").agg((best / STEPS).alias("cutoff"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words: int = 50,
@@ -108,12 +105,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min
 
     ``base_failed`` holds for texts of fewer than ``min_words`` words or with more than
     ``max_repeated_percent`` of their words in repeated windows.  All others are kept unless a
-    rule with a safe cutoff rejects them.  Repeated rows are judged each on its own, unlabelled
-    strata by the fixed rules only.
+    rule exceeds its stratum's safe cutoff, which is learned from the labels of texts that
+    haven't failed.  Repeated rows are judged each on its own, strata without a safe cutoff by
+    the fixed rules only.
     """
-    statistics = written(text_statistics(docs, stratum), "text-statistics")
-    cutoffs = broadcast_if_small(written(safe_cutoffs(statistics, labels), "safe-cutoffs"), BROADCAST_STRATA)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    rejected = [F.coalesce(F.ceil(value * STEPS) / STEPS > F.col(rule), F.lit(False)) for rule, value in _measures().items()]
-    judged = statistics.join(cutoffs, "stratum", "left").withColumn("base_failed", base_failed)
-    return judged.withColumn("kept", ~F.greatest("base_failed", *rejected)).drop(*RULES)
+    statistics = written(text_statistics(docs, stratum).withColumn("base_failed", base_failed), "text-statistics")
+    cutoffs = broadcast_if_small(written(safe_cutoffs(statistics.filter("not base_failed"), labels), "safe-cutoffs"), BROADCAST_STRATA)
+    rejected = F.coalesce(_step() / STEPS > F.col("cutoff"), F.lit(False))
+    return statistics.join(cutoffs, "stratum", "left").withColumn("kept", ~(F.col("base_failed") | rejected)).drop("cutoff")

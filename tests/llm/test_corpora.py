@@ -146,6 +146,14 @@ def test_rules_keep_good_texts_and_count_exactly(spark, documents):
     assert len(odd) == 2 + len(ODD_TEXTS)
 
 
+def test_a_few_hundred_labels_prove_a_cutoff(spark):
+    rows = _labelled(spark, 400)
+    judged = quality_rules.judge_quality(rows, rows.select("doc_id", "quality")).join(rows.select("doc_id", "quality"), "doc_id")
+    assert judged.filter("kept != (quality = 1)").isEmpty()
+    few = rows.filter("doc_id < 80")
+    assert quality_rules.judge_quality(few, few.select("doc_id", "quality")).filter("not kept").isEmpty()
+
+
 def test_binomial_bound_is_exact(spark):
     row = spark.range(1).select(quality_rules._at_most(F.lit(7), F.lit(500), 0.02).alias("p")).first()
     assert row.p == pytest.approx(sum(comb(500, k) * 0.02**k * 0.98 ** (500 - k) for k in range(8)))
