@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.common import UPPER, by_bytes, written
 
-SHINGLE = 4  # words
+SHINGLE = 5  # words
 SIMILAR = 80  # percent of the union that must be shared
 BANDS, ROWS = 26, 4  # at a similarity of 0.8, one pair in a million agrees in no band
 MANTISSA = 10  # bits kept after the first one of the smallest hash
@@ -48,10 +48,10 @@ def _word_hash(word: bytes) -> int:
     return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
-def shingle_set(text: str) -> np.ndarray:
+def shingle_set(text: str, shingle: int = SHINGLE) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text; a shorter text is one shingle."""
     words = np.array([_word_hash(word) for word in text.encode().translate(FOLD).split()], np.uint64)
-    size = min(SHINGLE, len(words))
+    size = min(shingle, len(words))
     if not size:
         return words
     value = np.full(len(words) - size + 1, size, np.uint64)
@@ -78,11 +78,11 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == one).mean(-1) - chance) / (1 - chance)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
     """Size, identity and band keys of every row's shingle set; empty sets have no bands."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
+            sets = [shingle_set(text, shingle) for text in batch.column("text").to_pylist()]
             bands = [np.frombuffer(sketch(s).tobytes(), np.uint64).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
             yield pa.record_batch([
                 *[batch.column(name) for name in ("doc_id", "text_key")], pa.array([len(s) for s in sets], pa.int64()),
@@ -115,7 +115,7 @@ def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, representatives: DataFrame, shingle: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) between representatives of distinct shingle sets."""
     bands = representatives.select("member", F.posexplode("bands").alias("band", "key"))
     leaders = bands.groupBy("band", "key").agg(F.min("member").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -130,7 +130,7 @@ def _links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     meeting = texts.dropDuplicates(["member"]).join(wanted, "member").select("member", "text", F.explode("cells").alias("cell"))
 
     def compare(group: pa.Table) -> pa.Table:
-        links = links_within([shingle_set(text.as_py()) for text in group["text"]])
+        links = links_within([shingle_set(text.as_py(), shingle) for text in group["text"]])
         ends = [group["member"].combine_chunks().take(pa.array([link[end] for link in links], pa.int64())) for end in (0, 1)]
         return pa.table([end.field(name) for end in ends for name in ("doc_id", "text_key")], ["a_id", "a_key", "b_id", "b_key"])
 
@@ -161,19 +161,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
 
-    Documents are linked if they share at least SIMILAR percent of the union of their shingles;
-    ``component_id`` is the smallest id that links reach.  Texts without words are linked with
-    nothing.  Rows are told apart by id and text (``text_key`` is the text's hash); repeated rows
-    stay, null ids come before all others, null texts are empty, other columns are ignored.
+    Documents are linked if they share at least SIMILAR percent of the union of their shingles
+    of ``shingle`` words; ``component_id`` is the smallest id that links reach.  Texts without
+    words are linked with nothing.  Rows are told apart by id and text (``text_key`` is the
+    text's hash); repeated rows stay, null ids come before all others, null texts are empty,
+    other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    sketches = written(_sketches(texts), "sketches").withColumn("member", F.struct("doc_id", "text_key"))
+    sketches = written(_sketches(texts, shingle), "sketches").withColumn("member", F.struct("doc_id", "text_key"))
     full = sketches.filter("n_shingles > 0")
     representatives = written(full.groupBy("shingles").agg(F.min(F.struct("member", "bands")).alias("least")).select("shingles", "least.*"), "distinct-sets")
-    roots = smallest_reachable(written(_links(texts, representatives), "links"))
+    roots = smallest_reachable(written(_links(texts, representatives, shingle), "links"))
     rooted = representatives.join(roots, "member", "left").select("shingles", F.coalesce("root", "member").alias("root"))
     return (sketches.join(rooted, "shingles", "left")
             .select("doc_id", "text_key", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("root.doc_id")).alias("component_id")))

@@ -108,6 +108,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near-duplicates of every document; the smallest id of a group stays."""
-    grouped = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    """The group of near-duplicates of every document by four-word shingles; the smallest id of a group stays."""
+    grouped = near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4)
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -49,12 +49,13 @@ def test_removed_bytes_equal_brute_force(documents, texts):
     assert repeated_text.remove_repeats(docs.limit(0)).isEmpty()
 
 
-def test_near_duplicate_groups_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("options, size", [({"shingle": 4}, 4), ({}, 5)])
+def test_near_duplicate_groups_equal_brute_force(documents, texts, options, size):
     docs = documents(*texts, *[(900 + i, t) for i, t in enumerate(ODD_TEXTS) if not isinstance(t, tuple)])
     sets = {}
     for row in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
-        sets[row.doc_id] = {tuple(words[i:i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+        sets[row.doc_id] = {tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
     root = {i: i for i in sets}
     for _ in sets:
         before = dict(root)
@@ -64,7 +65,7 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts):
                     root[a] = min(root[a], root[b])
         if root == before:
             break
-    got = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates.near_duplicates(docs).collect()}
+    got = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates.near_duplicates(docs, **options).collect()}
     assert got == {i: (len(own), root[i]) for i, own in sets.items()}
     assert len(set(root.values())) < len(root) - 20
     assert near_duplicates.near_duplicates(docs.limit(0)).isEmpty()
