@@ -20,20 +20,24 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _among(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined by ``how`` with the ids and text keys of ``rows``, with the column ``_text_key``."""
+    texts = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    found = rows.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    return texts.join(found, texts["doc_id"].eqNullSafe(found["found_id"]) & (texts["_text_key"] == found["found_key"]), how)
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, learned from all labels, doesn't reject."""
     scores = quality_model.score_quality(docs, _table(spark, folder, "labels"))
-    rejected = scores.filter("score < 0.3").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    return _among(docs, scores.filter("score < 0.3"), "left_anti").drop("_text_key")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; ids may be null or shared by unlike texts."""
     groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("text_key").alias("kept_key"))
-    texts = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = texts["doc_id"].eqNullSafe(kept["component_id"]) & (texts["_text_key"] == kept["kept_key"])
-    return texts.join(kept, same, "left_semi").dropDuplicates(["doc_id"]).drop("_text_key")
+    first = groups.filter("doc_id <=> component_id and text_key = component_key")
+    return _among(docs, first, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

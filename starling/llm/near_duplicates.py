@@ -162,11 +162,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``component_key``.
 
     Documents are linked if they share at least SIMILAR percent of the union of their shingles
-    of ``shingle`` words; ``component_id`` is the smallest id that links reach.  Texts without
-    words are linked with nothing.  Rows are told apart by id and text (``text_key`` is the
+    of ``shingle`` words; ``component_id`` is the smallest id that links reach and
+    ``component_key`` the key of its text.  Texts without words are linked with nothing.  Rows are told apart by id and text (``text_key`` is the
     text's hash); repeated rows stay, null ids come before all others, null texts are empty,
     other columns are ignored.
     """
@@ -176,5 +176,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     representatives = written(full.groupBy("shingles").agg(F.min(F.struct("member", "bands")).alias("least")).select("shingles", "least.*"), "distinct-sets")
     roots = smallest_reachable(written(_links(texts, representatives, shingle), "links"))
     rooted = representatives.join(roots, "member", "left").select("shingles", F.coalesce("root", "member").alias("root"))
+    root = F.coalesce("root", "member")
     return (sketches.join(rooted, "shingles", "left")
-            .select("doc_id", "text_key", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("root.doc_id")).alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", root["doc_id"].alias("component_id"), root["text_key"].alias("component_key")))

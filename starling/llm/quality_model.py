@@ -41,14 +41,15 @@ def statistics_of(text: str) -> list[float]:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and ``statistics``.  A null text counts as an empty one."""
+    """One row per document: ``doc_id``, ``text_key`` (the text's hash) and ``statistics``.  A null text counts as an empty one."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             rows = [statistics_of(text) for text in batch.column("text").to_pylist()]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "statistics": pa.array(rows, pa.list_(pa.float64()))})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
+                                   "statistics": pa.array(rows, pa.list_(pa.float64()))})
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, statistics array<double>")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    return texts.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, statistics array<double>")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -139,7 +140,7 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and ``score``, the probability that it is a good text.
+    """One row per document: ``doc_id``, ``text_key`` and ``score``, the probability that it is a good text.
 
     Scores depend on the text alone.  Repeated rows get equal scores, null ids are kept, null
     texts are scored as empty ones, other columns are ignored.
