@@ -132,14 +132,14 @@ def _threshold(apart: DataFrame) -> float:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    URLs that a rule decides get its verdict and are the models' examples; a fifth of them is
-    kept apart to set the threshold.  Without examples of both sides the rest is allowed.  Null
+    URLs that a rule decides get its verdict and are the models' examples, with all that follows
+    ``://``; a fifth of them is kept apart to set the threshold.  Without examples of both sides the rest is allowed.  Null
     URLs and those without ``://`` have an empty host and path and are judged as empty texts.
     Repeated rows and null ids are kept, other columns are ignored.
     """
-    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+                         F.coalesce(lower_ascii(_rest(F.col("url"))), F.lit("")).alias("url"))
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    parts = parts.withColumn("url", F.coalesce(lower_ascii(F.concat("host", "path")), F.lit("")))
     known = parts.filter("found is not null").select(F.col("found.allow").alias("allow"), "url")
     apart = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     counts = count_cells(known.filter(~apart)).toPandas()

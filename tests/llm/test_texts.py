@@ -103,3 +103,12 @@ def test_longest_url_rule_wins_and_the_rest_is_judged_by_its_likeness(spark):
     assert (rows[4].host, rows[4].path) == (rows[5].host, rows[5].path) == ("", "")
     assert [rows[len(urls) - 2].verdict, rows[len(urls) - 1].verdict] == ["block", "allow"]
     assert url_filter.judge_urls(pages.limit(0), rules).isEmpty()
+
+
+def test_urls_that_differ_in_their_query_only_can_get_different_verdicts(spark):
+    rules = [url_filter.Rule("bad.net", "/", False), url_filter.Rule("good.net", "/", True)]
+    urls = [f"http://{side}.net/{i}?{query}" for i in range(100) for side, query in (("good", "topic=news"), ("bad", "win=casino"))]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://x.org/1?topic=news", "http://x.org/1?win=casino"])), "page_id long, url string")
+    rows = {row.page_id: row for row in url_filter.judge_urls(pages, rules).collect()}
+    assert [rows[i].verdict for i in (200, 201)] == ["allow", "block"]
+    assert rows[200].path == rows[201].path == "/1"
