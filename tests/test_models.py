@@ -62,6 +62,8 @@ def test_learning_curve_has_a_row_per_tree(spark, sf0001):
     # The curve's last point is the RMSE of the unclamped ensemble.
     last = _rmse(gb.ensemble_raw(models, train), pred="raw")
     assert curve[-1][1] == pytest.approx(last, rel=1e-6)
+    # After the first epoch the ensemble already predicts whole stars.
+    assert curve[2][1] < train.agg(F.stddev_pop("label")).first()[0]
 
 
 def test_profile_model_beats_training_mean(spark, sf001):
