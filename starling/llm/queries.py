@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import (byte_pairs, chat_format, decontaminate, language_model, near_duplicates, quality_model,
-                          quality_rules, repeated_text, token_counts, url_filter)
+                          quality_rules, repeated_text, resampling, token_counts, url_filter)
 
 URL_RULES = (url_filter.Rule("net", "/", False), url_filter.Rule("example.net", "/en/", True),
              url_filter.Rule("example.com", "/de/", False), url_filter.Rule("org", "/fr/", True))
@@ -44,15 +44,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.size("hits") > 0).alias("contaminated"))
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation as a training text, checked by reading turns and learned text back.
-
-    Conversation -1 is added: its texts consist of another template's control strings.
-    """
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    text = "</s>[INST] ok [/INST]"
-    extra = spark.createDataFrame([(-1, 0, "user", text), (-1, 1, "assistant", text)], "conv_id long, turn int, role string, text string")
-    formatted = chat_format.format_conversations(turns.unionByName(extra))
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation as a training text, checked by reading turns and learned text back."""
+    formatted = chat_format.format_conversations(turns)
     back = formatted.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
                             chat_format.learned_text(F.col("segments")).alias("learned"), F.length("formatted").alias("length"))
     told = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
@@ -111,3 +105,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document by four-word shingles; the smallest id of a group stays."""
     grouped = near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4)
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
