@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,81 +21,57 @@ from pyspark.sql import types as T
 
 from starling.llm.common import UPPER, by_bytes, schema_with
 
-SAMPLES = 128  # the estimate's standard deviation is at most 0.045
+SAMPLES = 96  # the estimate's standard deviation is at most 0.051
 DIGITS = 4  # hexadecimal digits of a sample; different ones agree once in 65,536 times
 SEED = 11
-KNOWN_TERMS = 20_000  # terms whose random numbers a worker holds, 30 MB
-KNOWN_BYTES = 4 << 20  # and the bytes of these terms at most
-AT_ONCE = 2_000  # terms of a text looked at together
+AT_ONCE = 250  # terms of a text looked at together
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 FOLD = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
 
 @lru_cache(maxsize=1)
 def _streams() -> np.ndarray:
-    """Odd factors that turn a term's hash into five random numbers for each sample."""
-    return np.random.default_rng(SEED).integers(0, 2**63, (5, SAMPLES), np.uint64) | np.uint64(1)
-
-
-def term_draws(hashes: np.ndarray) -> np.ndarray:
-    """For each term and sample: a Gamma(2, 1) step, the logarithm of another one and a uniform shift."""
-    mixed = hashes[:, None, None] * _streams()
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * PRIME
-    uniform = ((mixed >> np.uint64(11)) + 0.5) / 2**53
-    step = -np.log(uniform[:, 0] * uniform[:, 1])
-    return np.stack([step, np.log(-np.log(uniform[:, 2] * uniform[:, 3])), uniform[:, 4]], 1).astype(np.float32)
-
-
-class Sampler:
-    """Draws consistent samples; the random numbers of terms met before are held in a bounded table."""
-
-    def __init__(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.hashes = np.zeros(KNOWN_TERMS, np.uint64)
-        self.draws = np.zeros((KNOWN_TERMS, 3, SAMPLES), np.float32)
-        self.held = 0
-
-    def _places(self, terms: list[bytes]) -> list[int]:
-        new = [term for term in terms if term not in self.place]
-        if len(self.place) + len(new) > KNOWN_TERMS or self.held > KNOWN_BYTES:
-            self.place, self.held, new = {}, 0, terms
-        if new:
-            start = len(self.place)
-            hashes = np.array([int.from_bytes(blake2b(term, digest_size=8).digest(), "little") for term in new], np.uint64)
-            self.hashes[start:start + len(new)], self.draws[start:start + len(new)] = hashes, term_draws(hashes)
-            self.place.update(zip(new, range(start, start + len(new))))
-            self.held += sum(map(len, new))
-        return [self.place[term] for term in terms]
-
-    def samples(self, weights: dict[bytes, int]) -> np.ndarray:
-        """The SAMPLES picks from weighted terms as 16-bit numbers; without terms all are zero."""
-        terms, best = list(weights), np.full(SAMPLES, np.inf, np.float32)
-        picked = np.zeros(SAMPLES, np.uint64)
-        for start in range(0, len(terms), AT_ONCE):
-            part = terms[start:start + AT_ONCE]
-            places = self._places(part)
-            step, other, shift = self.draws[places].transpose(1, 0, 2)
-            weight = np.log(np.array([weights[term] for term in part], np.float32))[:, None]
-            level = np.floor(weight / step + shift)
-            value = other - step * (level - shift + 1)
-            least = value.argmin(0)
-            samples = np.arange(SAMPLES)
-            smaller = value[least, samples] < best
-            best = np.where(smaller, value[least, samples], best)
-            pick = (self.hashes[places][least] + level[least, samples].astype(np.int64).astype(np.uint64)) * PRIME
-            picked = np.where(smaller, pick, picked)
-        return (picked >> np.uint64(48)).astype(">u2")
+    """An odd factor for each sample, which turns a term's hash into random bits."""
+    return np.random.default_rng(SEED).integers(0, 2**63, (SAMPLES, 1), np.uint64) | np.uint64(1)
 
 
 @lru_cache(maxsize=1)
-def _sampler() -> Sampler:
-    """The sampler that all tasks of one worker process share."""
-    return Sampler()
+def _gamma() -> tuple[np.ndarray, np.ndarray]:
+    """65,536 equally likely values of the Gamma(2, 1) distribution, and their logarithms."""
+    value = np.geomspace(1e-4, 30, 1_000_000)
+    drawn = np.interp((np.arange(65_536) + 0.5) / 65_536, 1 - (1 + value) * np.exp(-value), value)
+    return drawn.astype(np.float32), np.log(drawn).astype(np.float32)
+
+
+def samples(weights: dict[bytes, int]) -> np.ndarray:
+    """The SAMPLES picks from weighted terms as 16-bit numbers; without terms all are zero."""
+    best, picked = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+    if not weights:
+        return picked.astype(">u2")
+    gamma, log_gamma = _gamma()
+    every = np.arange(SAMPLES)
+    hashes = pd.util.hash_array(np.array(list(weights), object), categorize=False)
+    logs = np.log(np.array(list(weights.values()), np.float32))
+    for start in range(0, len(hashes), AT_ONCE):
+        own, weight = hashes[start:start + AT_ONCE], logs[start:start + AT_ONCE]
+        mixed = own * _streams()
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= PRIME
+        bits = mixed.view(np.uint16).reshape(*mixed.shape, 4)
+        step = gamma.take(bits[:, :, 3].astype(np.intp), mode="clip")
+        shift = bits[:, :, 1] * np.float32(1 / 65_536)
+        level = np.floor(weight / step + shift)
+        value = log_gamma.take(bits[:, :, 2].astype(np.intp), mode="clip") - step * (level - shift + 1)
+        least = value.argmin(1)
+        smaller = value[every, least] < best
+        best = np.where(smaller, value[every, least], best)
+        picked = np.where(smaller, (own[least] + level[every, least].astype(np.uint64)) * PRIME, picked)
+    return (picked >> np.uint64(48)).astype(">u2")
 
 
 def fingerprint(text: str) -> str:
     """The fingerprint of one text: SAMPLES times DIGITS hexadecimal digits."""
-    return _sampler().samples(Counter(text.encode().translate(FOLD).split())).tobytes().hex()
+    return samples(Counter(text.encode().translate(FOLD).split())).tobytes().hex()
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -9,23 +9,33 @@ has one word for each letter of the alphabet at most, and one without the letter
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.common import lower_ascii, written
+from starling.llm.common import UPPER, by_bytes, written
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+RUNS = re.compile("[A-Za-zÀ-ÿ]+")
+FOLD = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
+BATCH_BYTES = 4 << 20
 LEAST_LENGTH = 5
 LEAST_COUNT = 3
 LEAD = 2  # a word's form is at least so many times as frequent
 
 
-def word_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, word``: every run of Latin letters of each text, repeats kept, A-Z in lower case.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each run of Latin letters occurs in all texts, A-Z in lower case."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", BATCH_BYTES):
+            counts = Counter(chain.from_iterable(RUNS.findall(text.encode().translate(FOLD).decode()) for text in batch.column("text").to_pylist() if text))
+            yield pa.record_batch({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
-    Null and empty texts have none.
-    """
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(LETTERS), 0)).alias("word"))
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _nodes(parts: DataFrame, name: str) -> DataFrame:
@@ -48,7 +58,9 @@ def _left_out(words: DataFrame) -> DataFrame:
 
     whole = F.transform(F.sequence(F.lit(0), size), lambda i: place(i, F.lit(None).cast("string")))
     skipped = F.transform(F.sequence(F.lit(0), size - 1), lambda i: place(i, F.substr(word, i + 1, F.lit(1))))
-    cut = words.select("word", "n", F.inline(F.concat(whole, skipped)))
+    # The table of words is small and gets about twenty times as large: deal it out before.
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = words.repartition(parts, "word").select("word", "n", F.inline(F.concat(whole, skipped)))
     forward = _nodes(cut.select(F.col("prefix").alias("part")), "prefix-nodes")
     backward = _nodes(cut.select(F.col("suffix").alias("part")), "suffix-nodes")
     return (cut.join(forward.select(F.col("part").alias("prefix"), F.col("node").alias("before")), "prefix")
@@ -92,18 +104,19 @@ def _with_roots(forms: DataFrame) -> DataFrame:
         steps = steps.select("word", "to")
 
 
-def spelling_forms(occurrences: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
-    """One row per distinct word with its more frequent spelling.
+def spelling_forms(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
+    """One row per distinct word of the texts with its more frequent spelling.
 
-    ``occurrences`` has one row per occurrence in its column ``word``; others are ignored, and so are
-    nulls.  Words shorter than ``least_length`` or rarer than ``least_count`` are left out.
+    Words are runs of Latin letters, A-Z in lower case; those shorter than ``least_length`` or rarer
+    than ``least_count`` are left out.  Null and empty texts have none; repeated rows count each, and
+    other columns are ignored.
 
     Returns ``word``, ``form`` (the most frequent word that differs in one letter, if it is LEAD
     times as frequent; else null), ``root`` (where forms lead in the end, else the word itself), ``n``,
     ``n_near`` (words that differ in one letter) and ``form_n``.
     """
-    counts = occurrences.filter(F.length("word") >= max(least_length, 1)).groupBy("word").agg(F.count("*").alias("n"))
-    words = written(counts.filter(F.col("n") >= least_count), "words")
+    counted = word_counts(docs).filter((F.length("word") >= least_length) & (F.col("n") >= least_count))
+    words = written(counted, "words")
     near = words.join(neighbours(words), "word", "left")
     leads = -F.col("best.rank") >= LEAD * F.col("n")
     forms = written(near.select("word", F.when(leads, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

@@ -41,15 +41,6 @@ def test_fingerprints_agree_as_often_as_weighted_terms_overlap(spark, documents,
     assert rows.columns[-1] == "fingerprint" and fingerprints.with_fingerprints(documents((1, "a")).limit(0)).isEmpty()
 
 
-def test_a_full_table_of_terms_starts_afresh(monkeypatch):
-    texts = [" ".join(f"w{i}" for i in range(start, start + 40)) for start in range(0, 400, 10)]
-    expected = [fingerprints.Sampler().samples(Counter(text.encode().split())).tolist() for text in texts]
-    monkeypatch.setattr(fingerprints, "KNOWN_TERMS", 50)
-    monkeypatch.setattr(fingerprints, "AT_ONCE", 25)
-    sampler = fingerprints.Sampler()
-    assert [sampler.samples(Counter(text.encode().split())).tolist() for text in texts] == expected
-
-
 def _one_letter_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
@@ -57,12 +48,14 @@ def _one_letter_apart(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
-def test_spelling_forms_equal_brute_force(spark):
+def test_spelling_forms_equal_brute_force(spark, documents):
     rng = random.Random(5)
     counts = Counter()
     for _ in range(250):
         counts["".join(rng.choices("abbé", k=rng.randint(4, 7)))] += rng.choice([1, 3, 4, 7, 16, 40])
-    words = spark.createDataFrame([(None, 3), *counts.items()], "word string, n int").select("word", F.explode(F.sequence(F.lit(1), "n")).alias("n"))
+    occurrences = [word for word, n in counts.items() for _ in range(n)]
+    rng.shuffle(occurrences)
+    docs = documents(*["; ".join(occurrences[i::40]).replace("a", "A", 3) for i in range(40)], *ODD_TEXTS[:5])
     kept = {word: n for word, n in counts.items() if len(word) >= 5 and n >= 3}
     near = {word: [other for other in kept if _one_letter_apart(word, other)] for word in kept}
     forms = {}
@@ -74,15 +67,15 @@ def test_spelling_forms_equal_brute_force(spark):
         return root(forms[word]) if forms[word] else word
 
     expected = sorted((word, forms[word] or "", root(word), n, len(near[word]), kept.get(forms[word])) for word, n in kept.items())
-    got = sorted((row.word, row.form or "", row.root, row.n, row.n_near, row.form_n) for row in spelling.spelling_forms(words).collect())
+    got = sorted((row.word, row.form or "", row.root, row.n, row.n_near, row.form_n) for row in spelling.spelling_forms(docs).collect())
     assert got == expected
     assert max(len(own) for own in near.values()) > 3 and any(forms[form] for form in forms.values() if form)
-    assert spelling.spelling_forms(words.limit(0)).isEmpty()
+    assert spelling.spelling_forms(docs.limit(0)).isEmpty()
 
 
-def test_word_runs_of_odd_texts(documents):
-    rows = spelling.word_runs(documents("Don't ÉTÉ été2x", *ODD_TEXTS)).filter("doc_id = 0").collect()
-    assert [row.word for row in rows] == ["don", "t", "ÉtÉ", "été", "x"]
+def test_only_latin_letters_make_words(documents):
+    rows = spelling.spelling_forms(documents("Don't ÉTÉ été2x", *ODD_TEXTS), least_length=1, least_count=1).collect()
+    assert {"don", "t", "ÉtÉ", "été", "x"} < {row.word for row in rows}
 
 
 @pytest.mark.parametrize("samples", [50_000, 7])
