@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.llm.common import by_bytes, schema_with
-from starling.llm.token_counts import UNITS
+from starling.llm.token_counts import LONG_UNIT, UNITS
 
 # What the published vocabulary was trained on: contractions, words, numbers, other signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,7 +119,7 @@ def text_encoder(rank_file: bytes) -> TextEncoder:
 
 
 class TextEncoder(dict):
-    """Token ids by text unit; a unit is encoded when it is first asked for."""
+    """Token ids by text unit; a unit is encoded when it is first asked for, and long ones each time."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -132,9 +132,12 @@ class TextEncoder(dict):
         ids: Tokens = ()
         for part in self.split(unit):
             if (own := self.parts.get(part)) is None:
-                own = self.parts[part] = self.pairs.encode(part.encode())
+                own = self.pairs.encode(part.encode())
+                if len(part) < LONG_UNIT:
+                    self.parts[part] = own
             ids += own
-        self[unit] = ids
+        if len(unit) < LONG_UNIT:
+            self[unit] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:

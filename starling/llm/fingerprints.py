@@ -91,10 +91,13 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
     return kept.mapInArrow(measure, schema_with(kept, name, T.StringType()))
 
 
+def _agreement(one: pd.Series, other: pd.Series) -> pd.Series:
+    def samples_of(prints: str) -> np.ndarray:
+        return np.frombuffer(prints.encode(), f"S{DIGITS}")
+
+    return pd.Series([None if a is None or b is None else (samples_of(a) == samples_of(b)).mean() for a, b in zip(one, other)], dtype=float)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Estimated similarity of two texts from their fingerprints, 0 to 1; null if one is missing."""
-    def sample(prints: Column, i: Column) -> Column:
-        return F.substr(prints, i * DIGITS + 1, F.lit(DIGITS))
-
-    same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: sample(one, i) == sample(other, i))
-    return F.when(one.isNotNull() & other.isNotNull(), F.size(same) / SAMPLES)
+    return F.pandas_udf(_agreement, "double")(one, other)

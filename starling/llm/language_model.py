@@ -95,7 +95,7 @@ def _pair_totals(blocks: DataFrame, n_ranges: int) -> DataFrame:
                          "totals": pa.array([part.tobytes() for part in np.split(totals[place], cuts)], pa.binary()),
                          "first": pa.array([part.tobytes() for part in np.split(first, cuts)], pa.binary())})
 
-    sent = blocks.groupBy("block").applyInArrow(send, "block int, range int, pairs binary, n binary")
+    sent = blocks.select("block", "text", "training").groupBy("block").applyInArrow(send, "block int, range int, pairs binary, n binary")
     return sent.groupBy("range").applyInArrow(add, "block int, range int, totals binary, first binary")
 
 
@@ -113,7 +113,8 @@ def _token_counts(blocks: DataFrame, pair_totals: DataFrame) -> DataFrame:
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(n), pa.int32()), "token": block.kinds,
                          "n": n, "followers": np.bincount(context[first], minlength=len(n))})
 
-    return blocks.groupBy("block").cogroup(pair_totals.groupBy("block")).applyInArrow(
+    texts, marks = blocks.select("block", "text", "training"), pair_totals.select("block", "range", "first")
+    return texts.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(
         count, "block int, token binary, n long, followers long")
 
 

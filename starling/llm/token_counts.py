@@ -19,6 +19,7 @@ from starling.llm.common import by_bytes
 # byte-level tokenizer and no special token reaches across such a place.
 UNITS = re.compile(r"\s*\S+(?:(?![ \t\n\r])\s+\S+)*|\s+")
 KNOWN_UNITS = 600_000  # lengths a worker remembers before it starts afresh
+LONG_UNIT = 40  # characters from which on a unit is forgotten with its batch: text without blanks is one unit
 ENCODE_BYTES = 1 << 20  # text handed to the tokenizer at once
 
 
@@ -31,6 +32,7 @@ class UnitLengths:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, int] = {}
+        self.long: list[str] = []
 
     def learn(self, units: Iterable[str]) -> None:
         batch: list[str] = []
@@ -46,13 +48,18 @@ class UnitLengths:
     def _encode(self, units: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
         self.known.update(zip(units, map(len, encoded)))
+        self.long += [unit for unit in units if len(unit) >= LONG_UNIT]
 
     def count(self, texts: list[str]) -> list[int]:
         units = [UNITS.findall(text) for text in texts]
         if len(self.known) > KNOWN_UNITS:
             self.known = {}
         self.learn(set(chain.from_iterable(units)) - self.known.keys())
-        return [sum(map(self.known.__getitem__, parts)) for parts in units]
+        counts = [sum(map(self.known.__getitem__, parts)) for parts in units]
+        for unit in self.long:
+            del self.known[unit]
+        self.long = []
+        return counts
 
 
 @lru_cache(maxsize=1)

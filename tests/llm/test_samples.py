@@ -21,9 +21,9 @@ from .conftest import ODD_TEXTS
 def test_fingerprints_agree_as_often_as_weighted_terms_overlap(spark, documents, monkeypatch):
     monkeypatch.setattr(fingerprints, "AT_ONCE", 30)  # a text's terms are looked at in several parts
     rng = random.Random(3)
-    words = [f"w{i}" for i in range(150)]
     texts = []
-    for _ in range(150):
+    for pair in range(150):
+        words = [f"w{i}of{pair}" for i in range(150)]  # of its own, so that the errors are independent
         own = rng.choices(words, [1 / (i + 1) for i in range(150)], k=rng.randint(5, 200))
         texts += [" ".join(own), " ".join(own[len(own) * rng.randint(0, 9) // 10:] + rng.choices(words, k=20))]
     errors = []

@@ -46,6 +46,13 @@ def test_token_counts_equal_the_library(spark, documents):
     assert sorted((str(row.doc_id), row.n_bytes, row.n_tokens) for row in token_counts.count_tokens(docs, content).collect()) == expected
 
 
+def test_encoders_forget_texts_without_blanks():
+    texts = ["".join(random.Random(i).choices("的一是不了", k=500)) for i in range(50)]
+    counter, encoder = token_counts.UnitLengths(_file("byte_bpe_50k.json").decode()), byte_pairs.TextEncoder(byte_pairs.read_ranks(_file("byte_bpe_50k.tiktoken")))
+    assert counter.count(["a b", *texts])[1:] == [len(encoder.encode(text)) for text in texts]
+    assert set(counter.known) == {"a", " b"} and not encoder and not encoder.parts
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Invented turns with control strings of several templates.
     turns = [(1, 0, "system", "<|start|>x<|text|>"), (1, 1, "user", None), (1, 2, "user", "<\\|next|> </s>"), (1, 3, "assistant", "[/INST] \\"),
