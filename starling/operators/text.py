@@ -191,40 +191,46 @@ BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 EXCLAMATION_INCREMENT = 0.292
 MAX_EXCLAMATIONS = 4
 COMPOUND_ALPHA = 15.0
-MAX_LEXICON_ENTRIES = 1_000_000
 
-SENTIMENT_TOKEN = r"[\p{L}\p{N}_]+(?:'[\p{L}]+)?"
+# Punctuation at the outer ends of the pieces between white space.
+OUTER_PUNCTUATION = r"(?U)(?<=^|\s)[\p{P}$+<=>^`|~]+|[\p{P}$+<=>^`|~]+(?=\s|$)"
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as a map literal; a sentiment lexicon is a bounded dictionary, checked here."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has {n} entries; at most {MAX_LEXICON_ENTRIES} are held in a map")
-    pairs = [(r.token, float(r.valence)) for r in lexicon.select("token", "valence").collect()]
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in pairs]), F.array(*[F.lit(v) for _, v in pairs]))
+def _with_valences(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """``df`` with the words of its texts (``_s_raw``, ``_s_low``) and a map ``_s_found`` of those in the lexicon.
 
-
-def with_sentiment(df: DataFrame, text: str, lexicon: Column, out: str = "sentiment") -> DataFrame:
+    The distinct words of all texts are joined to the lexicon, so neither has to fit anywhere whole.
+    """
+    pieces = F.split(F.regexp_replace("_s_text", OUTER_PUNCTUATION, ""), r"(?U)\s+")
+    words = (df.withColumn("_s_text", F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit("")))
+             .withColumn("_s_raw", F.filter(pieces, lambda word: word != ""))
+             .withColumn("_s_low", F.transform("_s_raw", lambda word: F.lower(word)))
+             .withColumn("_s_key", F.md5("_s_text")))
+    valences = lexicon.groupBy(F.lower("token").alias("token")).agg(F.max("valence").alias("valence"))
+    found = (words.select("_s_key", F.explode("_s_low").alias("token")).distinct().join(valences, "token")
+             .groupBy("_s_key").agg(F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("_s_found")))
+    return words.join(found, "_s_key", "left")
+
+
+def with_sentiment(df: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment") -> DataFrame:
     """Add struct column ``out`` = ``neg, neu, pos, compound`` from lexicon valences and rules.
 
+    Line feeds are deleted first.  Words are the pieces between white space without outer punctuation;
+    case doesn't matter for their valence.  A blank or null text has four zeros, one without a word of
+    the lexicon is neutral.
+
     Per word: its valence; +/-0.733 for an all-capital word in a text that is not all
     capitals; +/-0.293 per intensifier one to three words before (scaled 1, 0.95, 0.9); times
     -0.74 when a negation occurs one to three words before; times 0.5 before and 1.5 after
     the word "but".  The sum gains 0.292 per exclamation mark (at most four) in its direction;
     compound = s / sqrt(s^2 + 15); neg/neu/pos are the shares of negative, neutral and positive
-    mass.  Everything is computed per row over the token array, in staged columns, so the
-    lexicon is looked up once per token and no shuffle is needed.
+    mass.
     """
     ups = F.array(*[F.lit(w) for w in BOOSTERS_UP])
     downs = F.array(*[F.lit(w) for w in BOOSTERS_DOWN])
     negs = F.array(*[F.lit(w) for w in NEGATIONS])
-    staged = (df.withColumn("_s_raw", F.regexp_extract_all(F.col(text), F.lit(SENTIMENT_TOKEN), 0))
-              .withColumn("_s_low", F.transform("_s_raw", lambda t: F.lower(t)))
-              .withColumn("_s_val", F.transform("_s_low", lambda t: F.coalesce(F.try_element_at(lexicon, t),
-                                                                                  F.lit(0.0))))
+    staged = (_with_valences(df, text, lexicon)
+              .withColumn("_s_val", F.transform("_s_low", lambda t: F.coalesce(F.try_element_at("_s_found", t), F.lit(0.0))))
               .withColumn("_s_caps", F.transform("_s_raw", lambda t: (t == F.upper(t)) & (t != F.lower(t))))
               .withColumn("_s_mixed", F.exists("_s_caps", lambda x: x) & F.exists("_s_caps", lambda x: ~x))
               .withColumn("_s_but", F.array_position("_s_low", F.lit("but"))))
@@ -249,7 +255,7 @@ def with_sentiment(df: DataFrame, text: str, lexicon: Column, out: str = "sentim
         return F.when(base == 0, F.lit(0.0)).otherwise(v)
 
     staged = staged.withColumn("_s_adj", F.transform(val, lambda base, i: word_score(base, i)))
-    bangs = F.least(F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), "!", "")),
+    bangs = F.least(F.length("_s_text") - F.length(F.replace("_s_text", F.lit("!"), F.lit(""))),
                     F.lit(MAX_EXCLAMATIONS))
     staged = (staged.withColumn("_s_emph", bangs.cast("double") * F.lit(EXCLAMATION_INCREMENT))
               .withColumn("_s_sum", F.aggregate("_s_adj", F.lit(0.0), lambda a, x: a + x))
@@ -266,10 +272,12 @@ def with_sentiment(df: DataFrame, text: str, lexicon: Column, out: str = "sentim
     staged = staged.withColumn("_s_total", total).withColumn("_s_p", pos).withColumn("_s_n", F.abs(neg))
     mass = F.col("_s_p") + F.col("_s_n") + F.col("_s_neu")
 
-    def share(x):
-        return F.when(mass > 0, F.round(x / mass, 3)).otherwise(F.lit(0.0))
+    wordless = F.col("_s_text").rlike(r"(?U)\S").cast("double")
+
+    def share(x, without_words=F.lit(0.0)):
+        return F.when(mass > 0, F.round(x / mass, 3)).otherwise(without_words)
 
-    result = F.struct(share(F.col("_s_n")).alias("neg"), share(F.col("_s_neu")).alias("neu"),
+    result = F.struct(share(F.col("_s_n")).alias("neg"), share(F.col("_s_neu"), wordless).alias("neu"),
                       share(F.col("_s_p")).alias("pos"),
                       F.round(F.col("_s_total") / F.sqrt(F.col("_s_total") * F.col("_s_total")
                                                          + F.lit(COMPOUND_ALPHA)), 4).alias("compound"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import minhash
-from starling.plans.common import materialise
+from starling.operators.groups import connected_groups
+from starling.operators.ratings import latest_per_pair
+from starling.plans.common import materialise, write_table
 from starling.session import output_path
 from starling.sources import read_ratings, read_similar_pairs, write_similar_pairs
 
@@ -78,3 +80,26 @@ def similar_business_pairs_recall(spark: SparkSession, data_dir: str, seed: int
                        F.count_if((F.col("similarity") >= t) & F.col("found")).alias("found_pairs")) for t in thresholds]
     return (pairs.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
             .withColumn("recall", F.try_divide("found_pairs", "exact_pairs")))
+
+
+def listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``business_id, group_id`` for every rated business, written as a table.
+
+    Businesses that share at least half of their raters are listings of the same one, directly or
+    over others; a group is named after its smallest id.
+    """
+    raters = rater_pairs(spark, data_dir)
+    links = minhash.similar_pairs_exact(raters).select(F.col("business_id_1").alias("a"), F.col("business_id_2").alias("b"))
+    roots = connected_groups(links, materialise).withColumnRenamed("member", "business_id")
+    groups = raters.select("business_id").distinct().join(roots, "business_id", "left")
+    return write_table(spark, groups.select("business_id", F.coalesce("root", "business_id").alias("group_id")), "listing-groups")
+
+
+def merged_listing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating for all listings of a business together: each rater counts once, with their latest stars."""
+    groups = listing_groups(spark, data_dir)
+    ratings = read_ratings(spark, data_dir).join(groups, "business_id")
+    latest = latest_per_pair(ratings.drop("business_id").withColumnRenamed("group_id", "business_id"))
+    merged = latest.groupBy(F.col("business_id").alias("group_id")).agg(F.count("*").alias("raters"), F.avg("stars").alias("mean_stars"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("businesses"))
+    return sizes.join(merged, "group_id").select("group_id", "businesses", "raters", "mean_stars")

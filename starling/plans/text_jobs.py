@@ -102,7 +102,7 @@ def _sentiment_columns(scores: str = "s"):
 
 def tip_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, neutral, positive and compound scores of every distinct tip."""
-    lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir)
     tips = read_tips(spark, data_dir).select(*TIP_KEY).distinct()
     return tx.with_sentiment(tips, "text", lexicon, "s").select(*TIP_KEY, *_sentiment_columns())
 
@@ -113,11 +113,11 @@ def tip_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The text model is fitted on all tips before any filtering or deduplication.
     """
     model = tip_model(spark, data_dir)
-    lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir)
     known = with_known_ids(read_tips(spark, data_dir), read_ratings(spark, data_dir), read_holdout(spark, data_dir))
-    last = last_per_pair(known).withColumn("doc", _doc_id(TIP_KEY))
+    last = materialise(last_per_pair(known).withColumn("doc", _doc_id(TIP_KEY)))
     topics = topics_of(last.select("doc", "text").distinct(), model)
-    scored = tx.with_sentiment(last.join(topics, "doc"), "text", lexicon, "s")
+    scored = tx.with_sentiment(last, "text", lexicon, "s").join(topics, "doc")
     return scored.select("user_id", "business_id", *_sentiment_columns(), "topics",
                          two_digit_year("date").alias("tip_year"))
 
@@ -134,7 +134,7 @@ def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, neutral, positive and compound scores of every distinct review."""
-    lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir)
     reviews = read_reviews(spark, data_dir).select("review_id", "text").dropDuplicates(["review_id"])
     return tx.with_sentiment(reviews, "text", lexicon, "s").select("review_id", *_sentiment_columns())
 
@@ -183,10 +183,10 @@ def review_user_topic_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_profiles(spark: SparkSession, data_dir: str, key: str, model: TextModel) -> DataFrame:
     """Per ``key``: mean sentiment, mean topic vector and mean two-digit year of distinct reviews."""
-    lexicon = tx.lexicon_map(read_lexicon(spark, data_dir))
+    lexicon = read_lexicon(spark, data_dir)
     docs = materialise(distinct_reviews(spark, data_dir))
     t = topics_of(docs.select("doc", "text"), model)
-    scored = (tx.with_sentiment(docs.join(t, "doc"), "text", lexicon, "s")
+    scored = (tx.with_sentiment(docs, "text", lexicon, "s").join(t, "doc")
               .select(key, "s", "topics", two_digit_year("date").alias("year")))
     k = model.k
     return (scored.groupBy(key).agg(

@@ -114,9 +114,11 @@ def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, business_id, stars`` from CSV files with a header row.
 
     Columns are taken by position with an explicit schema; a malformed row fails the job
-    instead of being dropped or nulled.  Extra trailing columns are ignored.
+    instead of being dropped or nulled.  Extra trailing columns are ignored.  Ids keep their
+    outer white space; a quote inside a quoted id is doubled.
     """
-    return (spark.read.schema(RATING_CSV).option("header", True).option("mode", "FAILFAST")
+    return (spark.read.schema(RATING_CSV).option("header", True).option("mode", "FAILFAST").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", True).csv(path))
 
 

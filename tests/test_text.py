@@ -56,11 +56,10 @@ def test_topics_match_numpy_svd(spark, sf0001):
 def test_sentiment_rules(spark):
     # Short review-like sentences made up for the test.
     lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5)], "token string, valence double")
-    m = tx.lexicon_map(lex)
     rows = spark.createDataFrame([("a", "good"), ("b", "not good"), ("c", "very good"), ("d", "good!!"),
                                   ("e", "GOOD food here"), ("f", "bad but good"), ("g", "")],
                                  "id string, text string")
-    out = {r.id: r.s for r in tx.with_sentiment(rows, "text", m, "s").collect()}
+    out = {r.id: r.s for r in tx.with_sentiment(rows, "text", lex, "s").collect()}
     assert out["a"].compound > 0 and out["b"].compound < 0
     assert out["c"].compound > out["a"].compound and out["d"].compound > out["a"].compound
     assert out["e"].compound > 0 and out["f"].compound > 0
@@ -69,6 +68,19 @@ def test_sentiment_rules(spark):
         assert -1 <= s.compound <= 1
 
 
+def test_sentiment_words_lie_between_white_space(spark):
+    # Texts made up for the test: inner and outer punctuation, line feeds inside words, no words at all.
+    lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5), ("well-made", 1.0)], "token string, valence double")
+    texts = {"so-good bad.": -2.5, "go\nod": 1.9, "(Good), \u00a0'bad'": -0.6, "good\u3000well-made!!!!!": 2.9 + 4 * 0.292, "good/bad": 0, "bad's": 0, "\U0001f600 !!": 0, "...": 0}
+    rows = spark.createDataFrame([(text,) for text in [*texts, None, " \n\t"]], "text string")
+    scores = {row.text: row.s for row in tx.with_sentiment(rows, "text", lex, "s").collect()}
+    for text, total in texts.items():
+        assert scores[text].compound == pytest.approx(total / (total ** 2 + 15) ** 0.5, abs=1e-4), text
+        assert scores[text].neg + scores[text].neu + scores[text].pos == pytest.approx(1, abs=0.002)
+    assert scores["..."].neu == scores["good/bad"].neu == 1
+    assert tuple(scores[None]) == tuple(scores[" \n\t"]) == (0, 0, 0, 0)
+
+
 def test_review_sentiment_of_each_review_once(spark, tmp_path):
     # Reviews made up for this test.
     rows = [("a", "The food was good!"), ("a", "The food was good!"), ("b", "A table by the door."), ("c", "")]
