@@ -26,7 +26,7 @@ from starling.llm.common import UPPER, in_blocks, written
 LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 END = b""  # the token that ends a text, and the context in which one begins
 DISCOUNT = 0.5  # taken off each count, for words and pairs that were not seen
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 PART = 100_000  # tokens held as Python objects at a time
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,10 +56,18 @@ def _read_block(texts: pa.ChunkedArray) -> _Block:
             parts.append(pa.array(words, pa.binary()))
             words = []
     coded = pa.concat_arrays([*parts, pa.array(words, pa.binary())]).dictionary_encode()
+    del parts, words
     ids = coded.indices.to_numpy()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    pairs, pair = np.unique(hashes[ids[:-1]] * PRIME + hashes[ids[1:]], return_inverse=True)
-    return _Block(coded.dictionary, ids[:-1], ids[1:], np.array(lengths), pairs, pair)
+    pairs = hashes[ids[:-1]]
+    pairs *= PRIME
+    pairs += hashes[ids[1:]]
+    order = pairs.argsort()
+    pairs = pairs[order]
+    new = np.concatenate([[True], pairs[1:] != pairs[:-1]])
+    pair = np.empty(len(pairs), np.int32)
+    pair[order] = np.cumsum(new, dtype=np.int32) - 1
+    return _Block(coded.dictionary, ids[:-1], ids[1:], np.array(lengths), pairs[new], pair)
 
 
 def _in_training(group: pa.Table, block: _Block) -> np.ndarray:
