@@ -35,7 +35,7 @@ def test_ensemble_is_clamped_sum_of_members(spark, sf0001):
         assert r.prediction == pytest.approx(min(5.0, max(1.0, r.raw)), abs=1e-12)
 
 
-def test_every_epoch_adds_its_share_of_the_label(spark):
+def test_every_epoch_lowers_what_earlier_ones_leave(spark):
     # Made-up rows for the test: the label is a step function of the single feature.
     data = [([float(i % 10)], 1.0 + (i % 10 >= 5) * 3.0 + 0.1 * (i % 3)) for i in range(400)]
     df = spark.createDataFrame(data, "features array<double>, label double")
@@ -49,6 +49,22 @@ def test_every_epoch_adds_its_share_of_the_label(spark):
     assert errors[2] < 0.3  # the label's standard deviation is 1.5
 
 
+def test_first_trees_predict_alone(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([([float(i % 10), float(i % 7)], float(i % 10 + i % 7)) for i in range(600)], "features array<double>, label double")
+    models = gb.fit_noisy_epochs(lambda e: df, gb.Preset(trees=3, rate=0.4, depth=2, epochs=3), lambda d: d.cache())
+
+    def outputs(members):
+        return [row.raw for row in gb.ensemble_raw(members, df).orderBy("label", "features").collect()]
+
+    whole, one = outputs(models), outputs(models[:1])
+    assert outputs(gb.first_trees(models, 9)) == outputs(gb.first_trees(models, 99)) == whole
+    assert outputs(gb.first_trees(models, 3)) == one
+    tree = models[1].trees[0].setFeaturesCol("vec").setPredictionCol("tree")
+    rows = tree.transform(df.withColumn("vec", gb.vectorise(df))).orderBy("label", "features").collect()
+    assert outputs(gb.first_trees(models, 4)) == pytest.approx([a + models[1].treeWeights[0] * row.tree for a, row in zip(one, rows)])
+
+
 def test_learning_curve_has_a_row_per_tree(spark, sf0001):
     rows = _content(spark, sf0001)
     train = rows.filter("role = 'train'")
