@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,23 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return _among(docs, first, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
+def _whole_characters(kept: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """The texts of kept bytes without what cuts (places in the text before) have left of characters."""
+    texts = []
+    for data, *runs in zip(kept, starts, ends):
+        parts, done, gone = [], 0, 0
+        for start, end in zip(*runs):
+            parts.append(data[done:start - gone])
+            done, gone = start - gone, gone + end - start
+        texts.append("".join(bytes(part).decode(errors="ignore") for part in [*parts, data[done:]]))
+    return pd.Series(texts, dtype=object)
+
+
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one holds; characters cut in half go as well."""
     cut = repeated_text.remove_repeats(docs)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    whole = F.pandas_udf(_whole_characters, "string")("kept", "removed.start", "removed.end")
+    cut, text = cut.withColumn("whole", whole), F.col("whole")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[(new[name] if name in new else F.col("document")[name]).alias(name) for name in docs.columns])
 
