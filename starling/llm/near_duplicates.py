@@ -5,7 +5,8 @@ as its number of leading zeros and a few bits that follow.  Sets that agree in a
 are candidates.  All candidates of a band value share its smallest member as a leader, and the
 sets of one leader are compared in cells of bounded size: first by the sketches' estimate,
 corrected for chance agreement, then on the full sets.  A cell returns only the links that join
-something new, never all pairs.
+something new, never all pairs.  The leader sits in each of its cells, so sets of two cells meet
+only if one of them isn't connected to the leader yet.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.common import UPPER, by_bytes, written
@@ -27,6 +28,7 @@ BANDS, ROWS = 26, 4  # at a similarity of 0.8, one pair in a million agrees in n
 MANTISSA = 10  # bits kept after the first one of the smallest hash
 MARGIN = 0.2  # five standard deviations of the estimate
 CELL = 400  # documents of one leader that meet in a cell are at most about twice as many
+SALTS = 16  # tasks that share the links of one document
 SEED = 8
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 FOLD = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
@@ -93,8 +95,8 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(measure, f"doc_id {kind}, text_key long, n_shingles long, shingles binary, bands array<long>")
 
 
-def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar sets that connect all sets which similar ones connect, without cycles."""
+def links_within(sets: list[np.ndarray]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between similar sets, without cycles, and for each set the number of the group that they connect."""
     sizes = np.array([len(s) for s in sets])
     sketches = np.array([sketch(s) for s in sets])
     group = np.arange(len(sets))
@@ -112,7 +114,54 @@ def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if group[j] != group[i]:
                 links.append((i, j))
                 group[group == group[j]] = group[i]
-    return links
+    return links, group
+
+
+def _compared(docs: DataFrame, cells: DataFrame, shingle: int) -> DataFrame:
+    """Confirmed links ``a``, ``b`` between the texts of each cell (``member``, ``cell``); their ``part`` is null.
+
+    A leader with several parts also gets one row for each other member ``a`` of the cell, with the
+    leader as ``b``, its ``part`` and whether it is ``apart``, not connected to the leader here.
+    """
+    wanted = cells.groupBy("member").agg(F.collect_list("cell").alias("cells"))
+    texts = docs.select(F.struct("doc_id", "text_key").alias("member"), "text").join(wanted, "member").dropDuplicates(["member"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        members, cell = table["member"].combine_chunks(), table["cell"][0].as_py()
+        links, group = links_within([shingle_set(text.as_py(), shingle) for text in table["text"]])
+        parts, apart = [None] * len(links), [None] * len(links)
+        if cell["parts"] > 1:
+            leader = members.to_pylist().index(cell["leader"])
+            others = [i for i in range(len(group)) if i != leader]
+            links += [(i, leader) for i in others]
+            parts += [cell["part"]] * len(others)
+            apart += (group[others] != group[leader]).tolist()
+        ends = [members.take(pa.array([link[end] for link in links], pa.int64())) for end in (0, 1)]
+        return pa.table([*[end.field(name) for end in ends for name in ("doc_id", "text_key")], pa.array(parts, pa.int32()), pa.array(apart, pa.bool_())],
+                        ["a_id", "a_key", "b_id", "b_key", "part", "apart"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = texts.select("member", "text", F.explode("cells").alias("cell")).groupBy("cell").applyInArrow(
+        compare, f"a_id {kind}, a_key long, b_id {kind}, b_key long, part int, apart boolean")
+    return found.select(*[F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_key").alias("text_key")).alias(end) for end in "ab"], "part", "apart")
+
+
+def _dealt(member: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.col(parts)).cast("int")
+
+
+def _cells_between_parts(met: DataFrame) -> DataFrame:
+    """Cells (``member``, ``cell``) in which members apart from their leader meet those of its other parts."""
+    members = met.filter("part is not null").select(F.col("a").alias("member"), F.col("b").alias("leader"), "part", "apart")
+    sizes = members.groupBy("leader").agg(F.ceil(F.count_if("apart") / CELL).cast("int").alias("rows"), (F.max("part") + 1).alias("parts"))
+    placed = members.join(sizes.filter("rows > 0"), "leader").withColumn("row", _dealt("member", "rows"))
+
+    def cell(row: Column, part: Column) -> Column:
+        return F.struct("leader", part.alias("part"), F.lit(1).alias("parts"), row.alias("row"))
+
+    own = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: cell(row, F.col("part")))
+    others = F.transform(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("part")), lambda part: cell(F.col("row"), part))
+    return placed.select("member", F.explode(F.when(F.col("apart"), F.concat(own, others)).otherwise(own)).alias("cell"))
 
 
 def _links(docs: DataFrame, representatives: DataFrame, shingle: int) -> DataFrame:
@@ -121,22 +170,22 @@ def _links(docs: DataFrame, representatives: DataFrame, shingle: int) -> DataFra
     leaders = bands.groupBy("band", "key").agg(F.min("member").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     led = bands.join(leaders, ["band", "key"]).select("leader", "member").distinct()
     sizes = led.groupBy("leader").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
-    placed = led.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cells = placed.withColumn("other", other).select(
-        "leader", "member", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    texts = docs.select(F.struct("doc_id", "text_key").alias("member"), "text")
-    wanted = cells.groupBy("member").agg(F.collect_list(F.struct("leader", "i", "j")).alias("cells"))
-    meeting = texts.dropDuplicates(["member"]).join(wanted, "member").select("member", "text", F.explode("cells").alias("cell"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        links = links_within([shingle_set(text.as_py(), shingle) for text in group["text"]])
-        ends = [group["member"].combine_chunks().take(pa.array([link[end] for link in links], pa.int64())) for end in (0, 1)]
-        return pa.table([end.field(name) for end in ends for name in ("doc_id", "text_key")], ["a_id", "a_key", "b_id", "b_key"])
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    placed = led.join(sizes, "leader").withColumn(
+        "part", F.explode(F.when(F.col("member") == F.col("leader"), everywhere).otherwise(F.array(_dealt("member", "parts")))))
+    met = written(_compared(docs, placed.select("member", F.struct("leader", "part", "parts").alias("cell")), shingle), "links")
+    links = met.filter("part is null").select("a", "b")
+    # Written, so that Spark knows its size: few such members don't move all texts again.
+    between = written(_cells_between_parts(met), "cells-between-parts")
+    if between.isEmpty():
+        return links
+    return links.union(written(_compared(docs, between, shingle), "links-between-parts").select("a", "b"))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = meeting.groupBy("cell").applyInArrow(compare, f"a_id {kind}, a_key long, b_id {kind}, b_key long")
-    return found.select(*[F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_key").alias("text_key")).alias(end) for end in "ab"])
+
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """``edges`` with the ``m`` of their ``u``; one vertex may have most edges, so both ends deal them out."""
+    copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int")).join(copies, ["u", "salt"]).drop("salt")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -150,9 +199,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
+        larger = _with_least(both, least).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u")
+        smaller = _with_least(larger, least)
         edges = written(smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).union(smaller.select("u", F.col("m").alias("v")))
                         .filter("u != v").distinct(), "component-links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -174,7 +223,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     sketches = written(_sketches(texts, shingle), "sketches").withColumn("member", F.struct("doc_id", "text_key"))
     full = sketches.filter("n_shingles > 0")
     representatives = written(full.groupBy("shingles").agg(F.min(F.struct("member", "bands")).alias("least")).select("shingles", "least.*"), "distinct-sets")
-    roots = smallest_reachable(written(_links(texts, representatives, shingle), "links"))
+    roots = smallest_reachable(_links(texts, representatives, shingle))
     rooted = representatives.join(roots, "member", "left").select("shingles", F.coalesce("root", "member").alias("root"))
     root = F.coalesce("root", "member")
     return (sketches.join(rooted, "shingles", "left")

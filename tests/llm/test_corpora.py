@@ -72,6 +72,27 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts, options, size
     assert near_duplicates.near_duplicates(documents((1, "a b"), (1, "a b"), (1, "c"), (None, "a b"))).count() == 4
 
 
+def test_large_groups_of_near_copies_equal_brute_force(documents, monkeypatch):
+    # Invented texts: copies that drift away from the first one step by step, so most aren't like their leader.
+    monkeypatch.setattr(near_duplicates, "CELL", 6)
+    rng = random.Random(9)
+    text = [f"w{i}" for i in range(120)]
+    made = []
+    for step in range(90):
+        made.append(" ".join(text))
+        text[rng.randrange(120)] = f"v{step}"
+    made += [" ".join([*made[0].split()[:119 - i], *[f"x{i}"] * i]) for i in range(1, 40)]
+    rng.shuffle(made)
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, made)]
+    root = list(range(len(sets)))
+    near = [(a, b) for a in root for b in root if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in near:
+            root[a] = root[b] = min(root[a], root[b])
+    got = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(documents(*made)).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_word_model_has_exact_counts_and_beats_single_words(documents, texts):
     docs = documents(*texts, *ODD_TEXTS)
     training = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
