@@ -11,16 +11,16 @@ is model-sized, bounded by the vocabulary size parameter.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from starling.operators.svd import right_singular_vectors
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
-# Up to this vocabulary size the term x term Gram matrix (8 * n^2 bytes, 72 MB at 3,000) is
-# built in one distributed pass and decomposed on the driver; larger vocabularies use ARPACK,
-# which never forms it but makes one pass over the rows per iteration.
-GRAM_MAX_TERMS = 3_000
 # Largest vocabulary-sized table (terms with idf, or terms with loadings) shipped to every task.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
@@ -82,58 +82,23 @@ def tfidf(docs: DataFrame, doc_cols: list[str], vocab: DataFrame, max_n: int = 1
     tc = term_counts(docs, doc_cols, max_n, text)
     terms = _broadcast_if_bounded(vocab.select("term", "idf"), bytes_per_row=96)
     raw = tc.join(terms, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norms = raw.groupBy(*doc_cols).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, doc_cols).select(*doc_cols, "term", (F.col("raw") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*doc_cols)))
+    return raw.select(*doc_cols, "term", (F.col("raw") / norm).alias("weight"))
 
 
-def fit_svd_basis(weights: DataFrame, doc_cols: list[str], vocab: DataFrame, k: int) -> np.ndarray:
-    """Top-``k`` right singular vectors (vocabulary x k) of the uncentred TF-IDF matrix.
+def fit_svd_basis(docs: DataFrame, vocab: DataFrame, k: int, max_n: int = 1, text: str = "text") -> np.ndarray:
+    """Top-``k`` right singular vectors (vocabulary x k, in term order) of the uncentred TF-IDF matrix.
 
-    Rows are assembled as sparse vectors per document and handed to ``RowMatrix.computeSVD``,
-    which runs ARPACK on distributed Gram-vector products without forming the Gram matrix.
-    Each vector is signed so its largest-magnitude entry is positive; missing components are zero.
+    ``docs`` has one row per document, repeats counted; its rows become sparse vectors without a shuffle.
     """
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = weights.sparkSession
-    terms = [r.term for r in vocab.select("term").orderBy("term").collect()]
-    n_terms = len(terms)
-    basis = np.zeros((n_terms, k))
-    if n_terms == 0:
-        return basis
-    index = spark.createDataFrame(list(zip(terms, range(n_terms))), "term string, col int")
-    rows = (weights.join(_broadcast_if_bounded(index, bytes_per_row=80), "term").groupBy(*doc_cols)
-            .agg(F.sort_array(F.collect_list(F.struct("col", "weight"))).alias("e")))
-    # ARPACK makes one pass over the rows per iteration: cut the lineage once (a reliable
-    # checkpoint survives a lost executor) and keep the vectors cached between passes.
-    rows = rows.select("e").checkpoint(eager=True)
-    rdd = rows.rdd.map(
-        lambda r: OldVectors.sparse(n_terms, [x[0] for x in r[0]], [x[1] for x in r[0]]))
-    rdd.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        matrix = RowMatrix(rdd, numCols=n_terms)
-        if n_terms <= GRAM_MAX_TERMS:
-            v, s = _svd_from_gram(matrix.computeGramianMatrix().toArray(), k)
-        else:
-            svd = matrix.computeSVD(min(k, n_terms), computeU=False, rCond=1e-12)
-            v, s = svd.V.toArray(), svd.s.toArray()
-    finally:
-        rdd.unpersist()
-    for j in range(min(v.shape[1], k)):
-        if s[j] <= 1e-12:
-            continue
-        col = v[:, j]
-        pivot = int(np.argmax(np.abs(col)))
-        basis[:, j] = col if col[pivot] >= 0 else -col
-    return basis
-
-
-def _svd_from_gram(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Right singular vectors and singular values from the Gram matrix X^T X (largest first)."""
-    values, vectors = np.linalg.eigh(gram)
-    order = np.argsort(values)[::-1][:k]
-    return vectors[:, order], np.sqrt(np.clip(values[order], 0.0, None))
+    terms = vocab.select("term", "idf").orderBy("term").collect()
+    if not terms:
+        return np.zeros((0, k))
+    toks = docs.select(F.coalesce(tokens(text), F.array().cast("array<string>")).alias("_toks"))
+    counts = CountVectorizerModel.from_vocabulary([row.term for row in terms], "_terms", "_counts")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([row.idf for row in terms]), inputCol="_counts", outputCol="_raw")
+    vectors = weigh.transform(counts.transform(toks.select(ngrams(F.col("_toks"), max_n).alias("_terms"))))
+    return right_singular_vectors(Normalizer(inputCol="_raw", outputCol="_row").transform(vectors).select("_row"), len(terms), k)
 
 
 def basis_table(spark, vocab: DataFrame, basis: np.ndarray) -> DataFrame:

@@ -1,8 +1,6 @@
 """Text jobs over tips and reviews: vocabularies, TF-IDF, LSA topics, sentiment and profiles.
 
-Every text model is fitted on the whole table (repeated rows included).  Repeated rows have
-identical features, so documents are deduplicated first and carry their multiplicity: the SVD
-sees each distinct row scaled by sqrt(copies), which gives exactly the same X^T X.
+Every text model is fitted on the whole table, repeated rows included.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from starling.functions import two_digit_year
 from starling.operators import text as tx
 from starling.operators.tips import last_per_pair, with_known_ids
 from starling.plans.common import materialise
-from starling.sources import read_holdout, read_lexicon, read_ratings, read_reviews, read_tips, read_with_row_key
+from starling.sources import read_holdout, read_lexicon, read_ratings, read_reviews, read_tips
 
 TIP_VOCABULARY = 60_000
 TIP_TOPICS = 30
@@ -35,19 +33,10 @@ class TextModel:
     max_n: int
 
 
-def fit_text_model(spark: SparkSession, rows: DataFrame, docs: DataFrame, size: int, k: int,
-                   max_n: int) -> TextModel:
-    """Fit vocabulary and SVD basis.
-
-    ``rows`` has one row per stored text with ``_file, _row, text``; ``docs`` one row per
-    distinct document with ``doc, text, copies``.
-    """
+def fit_text_model(spark: SparkSession, rows: DataFrame, size: int, k: int, max_n: int) -> TextModel:
+    """Fit vocabulary and SVD basis on ``rows``, one per stored ``text``."""
     vocab = materialise(tx.vocabulary(rows, size, max_n))
-    weights = tx.tfidf(docs, ["doc"], vocab, max_n)
-    scaled = (weights.join(docs.select("doc", "copies"), "doc")
-              .select("doc", "term", (F.col("weight") * F.sqrt(F.col("copies"))).alias("weight")))
-    basis = tx.fit_svd_basis(scaled, ["doc"], vocab, k)
-    loadings = materialise(tx.basis_table(spark, vocab, basis))
+    loadings = materialise(tx.basis_table(spark, vocab, tx.fit_svd_basis(rows, vocab, k, max_n)))
     return TextModel(vocab, loadings, k, max_n)
 
 
@@ -62,9 +51,7 @@ def distinct_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_model(spark: SparkSession, data_dir: str, size: int = TIP_VOCABULARY, k: int = TIP_TOPICS) -> TextModel:
-    rows = read_with_row_key(spark, data_dir, "tips")
-    docs = materialise(distinct_tips(spark, data_dir))
-    return fit_text_model(spark, rows, docs, size, k, max_n=2)
+    return fit_text_model(spark, read_tips(spark, data_dir), size, k, max_n=2)
 
 
 def topics_of(docs: DataFrame, model: TextModel) -> DataFrame:
@@ -141,9 +128,7 @@ def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_model(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULARY,
                  k: int = REVIEW_TOPICS) -> TextModel:
-    rows = read_with_row_key(spark, data_dir, "reviews")
-    docs = materialise(distinct_reviews(spark, data_dir).select("doc", "text", "copies"))
-    return fit_text_model(spark, rows, docs, size, k, max_n=1)
+    return fit_text_model(spark, read_reviews(spark, data_dir), size, k, max_n=1)
 
 
 def review_vocabulary(spark: SparkSession, data_dir: str, size: int = REVIEW_VOCABULARY) -> DataFrame:

@@ -4,11 +4,11 @@ from starling.sources.files import (read_csv, read_predictions, read_similar_pai
                                     write_predictions, write_similar_pairs)
 from starling.sources.tables import (SCHEMAS, read_holdout, read_json_lines, read_lexicon, read_pair_csv,
                                      read_rating_csv, read_ratings, read_reviewer_json, read_reviewers, read_reviews, read_table,
-                                     read_tips, read_venues, read_with_row_key)
+                                     read_tips, read_venues)
 
 __all__ = [
     "SCHEMAS", "read_table", "read_ratings", "read_holdout", "read_reviewers", "read_venues",
-    "read_tips", "read_reviews", "read_lexicon", "read_with_row_key", "read_rating_csv", "read_pair_csv",
+    "read_tips", "read_reviews", "read_lexicon", "read_rating_csv", "read_pair_csv",
     "read_json_lines", "read_reviewer_json", "write_csv", "read_csv",
     "write_predictions", "read_predictions", "write_similar_pairs", "read_similar_pairs",
 ]

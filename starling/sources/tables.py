@@ -86,16 +86,6 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
-def read_with_row_key(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with ``_file`` and ``_row`` columns that identify each stored row.
-
-    The pair (file path, row index inside the file) does not depend on how the scan is split
-    into tasks, and tells rows apart across the folders of a partitioned table.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return df.select("*", df["_metadata.file_path"].alias("_file"), df["_metadata.row_index"].alias("_row"))
-
-
 def stream_source(data_dir: str, name: str) -> str:
     """A path the streaming file source accepts for a stored table.
 

@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, run_duckdb
+from starling.operators.impute import impute
 from starling.plans import feature_jobs, feature_sql
 
 CASES = [
@@ -80,3 +82,28 @@ def test_feature_dropout_rate_and_repeatability(spark, sf001):
     tol = 5 * math.sqrt(0.2 * 0.8 / s.n)
     assert abs(s.u - 0.2) < tol and abs(s.b - 0.2) < tol
     assert out.filter(F.col("user_dropped") & F.col("average_stars").isNotNull()).count() == 0
+
+
+def test_missing_values_follow_regressions_on_the_other_columns(spark):
+    rng = np.random.default_rng(3)
+    known = rng.normal(50, 20, (300, 4))
+    known[:, 2] = 3 * known[:, 0] - known[:, 1] + 7 + rng.normal(0, 0.1, 300)
+    values = np.where(rng.random(known.shape) < 0.1, np.nan, known)
+    training = np.arange(300) < 240
+    rows = [(i, *[None if np.isnan(v) else float(v) for v in row], None) for i, row in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, d double, never double")
+    got = {r.id: r["values"] for r in impute(df, ["a", "b", "c", "d", "never"], F.col("id") < 240, rounds=4).collect()}
+
+    filled = np.where(np.isnan(values), np.nanmean(values[training], 0), values)
+    for _ in range(4):
+        rows = np.column_stack([np.ones(300), filled])
+        after = filled.copy()
+        for i in range(4):
+            others = np.delete(rows, i + 1, 1)
+            use = training & ~np.isnan(values[:, i])
+            fit = np.linalg.lstsq(others[use], filled[use, i], rcond=None)[0]
+            after[:, i] = np.where(np.isnan(values[:, i]), others @ fit, values[:, i])
+        filled = after
+    for i in range(300):
+        assert got[i] == pytest.approx([*filled[i], 0.0], abs=0.01)
+    assert impute(df.limit(0), ["a", "b"], F.lit(True)).isEmpty()

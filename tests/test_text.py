@@ -32,8 +32,7 @@ def test_tfidf_worked_example(spark):
 
 def test_topics_match_numpy_svd(spark, sf0001):
     docs = text_jobs.distinct_reviews(spark, sf0001).select("doc", "text", "copies")
-    rows = docs.withColumn("_file", F.lit("f")).withColumn("_row", F.col("doc"))
-    model = text_jobs.fit_text_model(spark, rows, docs, 500, 5, max_n=1)
+    model = text_jobs.fit_text_model(spark, docs, 500, 5, max_n=1)
     weights = tx.tfidf(docs, ["doc"], model.vocab, 1).collect()
     terms = sorted(r.term for r in model.vocab.collect())
     ti = {t: i for i, t in enumerate(terms)}
@@ -53,6 +52,26 @@ def test_topics_match_numpy_svd(spark, sf0001):
             assert got[d][j] == pytest.approx(expect[i], rel=1e-6, abs=1e-8)
 
 
+def test_svd_of_a_large_vocabulary_matches_numpy(spark):
+    # Made-up texts: four subjects of different weight over 4,000 words, repeated rows, and texts without words.
+    rng = np.random.default_rng(4)
+    subject = rng.choice(4, 900, p=[0.5, 0.25, 0.15, 0.1])
+    texts = [" ".join(f"w{w}" for w in [*rng.integers(0, 4000, 30), *(4000 + 5 * s + rng.integers(0, 5, 12))]) for s in subject]
+    docs = spark.createDataFrame([(text,) for text in [*texts, texts[0], texts[0], "", None]], "text string")
+    vocab = tx.vocabulary(docs, 10_000)
+    idf = {row.term: row.idf for row in vocab.orderBy("term").collect()}
+    assert len(idf) > 3000
+    at = {term: i for i, term in enumerate(idf)}
+    x = np.zeros((len(texts) + 2, len(idf)))
+    for row, text in zip(x, [*texts, texts[0], texts[0]]):
+        for word in text.split():
+            row[at[word]] += idf[word]
+        row /= np.linalg.norm(row)
+    expected = np.linalg.svd(x, full_matrices=False)[2][:4].T
+    expected = expected * np.sign(expected[np.abs(expected).argmax(0), np.arange(4)])
+    assert np.allclose(tx.fit_svd_basis(docs, vocab, 4), expected, atol=1e-6)
+
+
 def test_sentiment_rules(spark):
     # Short review-like sentences made up for the test.
     lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5)], "token string, valence double")
