@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.ids import dense_rank_ids
 from starling.operators.pearson import pair_statistics
+from starling.operators.tiles import join_in_tiles, parts
 
 N_HASHES = 80
 N_BANDS = 40
@@ -67,24 +68,25 @@ def band_keys(signatures: DataFrame, n_band: int = N_BANDS, rows_per_band: int =
             .select("business_id", F.col("band").cast("int"), "key"))
 
 
+def _numbered(members: DataFrame, number: int) -> DataFrame:
+    """``members`` as one side of pairs: its business and rater columns get the side's number."""
+    return members.withColumnsRenamed({c: f"{c}_{number}" for c in ("business_id", "n_raters")})
+
+
 def candidate_pairs(bands: DataFrame, sizes: DataFrame | None = None, threshold: float | None = None) -> DataFrame:
     """``business_id_1 < business_id_2, bands``: pairs sharing a band key in some band.
 
     With ``sizes`` (business_id, n_raters) and a ``threshold`` the pairs whose size ratio
     rules out Jaccard >= threshold are dropped inside the join.
     """
-    left = bands.select(F.col("business_id").alias("business_id_1"), "band", "key")
-    right = bands.select(F.col("business_id").alias("business_id_2"), "band", "key")
+    # Most buckets hold one business, so counting them first leaves few rows for the join.
+    buckets = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
+    shared = bands.join(buckets, ["band", "key"]).withColumn("parts", parts(F.col("members"))).drop("members")
+    cond = F.col("business_id_1") < F.col("business_id_2")
     if sizes is not None and threshold is not None:
-        left = left.join(sizes.select(F.col("business_id").alias("business_id_1"), F.col("n_raters").alias("n1")),
-                         "business_id_1")
-        right = right.join(sizes.select(F.col("business_id").alias("business_id_2"), F.col("n_raters").alias("n2")),
-                           "business_id_2")
-        cond = (F.col("business_id_1") < F.col("business_id_2")) & \
-               (F.least("n1", "n2") >= F.lit(float(threshold)) * F.greatest("n1", "n2"))
-    else:
-        cond = F.col("business_id_1") < F.col("business_id_2")
-    joined = left.join(right, ["band", "key"]).filter(cond)
+        shared = shared.join(sizes.select("business_id", "n_raters"), "business_id")
+        cond &= F.least("n_raters_1", "n_raters_2") >= F.lit(float(threshold)) * F.greatest("n_raters_1", "n_raters_2")
+    joined = join_in_tiles(_numbered(shared, 1), _numbered(shared, 2), ["band", "key"], ("business_id_1", "business_id_2")).filter(cond)
     return joined.groupBy("business_id_1", "business_id_2").agg(F.count(F.lit(1)).cast("int").alias("bands"))
 
 
@@ -149,9 +151,10 @@ def similar_pairs_exact(raters: DataFrame, threshold: float = THRESHOLD) -> Data
                .select(F.col("e1").alias("business_id_1"), F.col("e2").alias("business_id_2"),
                        F.col("n").alias("intersection")))
     small = raters.join(sizes.filter(F.col("n") <= 2), "business_id").select("business_id", "user_id")
-    a = small.select(F.col("business_id").alias("business_id_1"), "user_id")
-    b = small.select(F.col("business_id").alias("business_id_2"), "user_id")
-    small_pairs = (a.join(b, "user_id").filter(F.col("business_id_1") < F.col("business_id_2"))
+    rated = small.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated")).filter(F.col("rated") > 1)
+    small = small.join(rated, "user_id").select("business_id", "user_id", parts(F.col("rated")).alias("parts"))
+    small_pairs = (join_in_tiles(_numbered(small, 1), _numbered(small, 2), ["user_id"], ("business_id_1", "business_id_2"))
+                   .filter(F.col("business_id_1") < F.col("business_id_2"))
                    .groupBy("business_id_1", "business_id_2").agg(F.count(F.lit(1)).alias("intersection")))
     both = overlap.unionByName(small_pairs).groupBy("business_id_1", "business_id_2") \
         .agg(F.max("intersection").alias("intersection"))

@@ -12,7 +12,8 @@ groups matter, and those are found by a prefix filter: order the groups globally
 (smallest first) and drop each entity's last (largest) group.  Two entities sharing two
 groups g1 < g2 share g1 in both prefixes, so every pair with n >= 2 is still enumerated,
 while the single largest group never is.  The statistics of the dropped groups are added
-back by key lookups, so the sums are exact.
+back by key lookups, so the sums are exact.  Other large groups are expanded in tiles, so that no
+task holds all pairs of one.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.tiles import join_in_tiles, parts
 
-def _sum_cols(prefix: str = "") -> list[str]:
-    return [f"{prefix}{c}" for c in ("n", "sx", "sy", "sxy", "sxx", "syy")]
+MEMBER = ("e", "v", "lg", "lv")  # an entity in a group: its value there, its last group and its value in that
 
 
 def pair_statistics(train: DataFrame, entity: str, group: str, value: str = "stars",
@@ -39,39 +40,33 @@ def pair_statistics(train: DataFrame, entity: str, group: str, value: str = "sta
     ranked = t.join(sizes, "g")
     last = (ranked.groupBy("e").agg(F.max(F.struct("gsize", "g", "v")).alias("_last"))
             .select("e", F.col("_last.g").alias("lg"), F.col("_last.v").alias("lv")))
-    prefix = ranked.join(last, "e").filter(F.col("g") != F.col("lg")).select("e", "g", "v")
+    prefix = ranked.join(last, "e").filter(F.col("g") != F.col("lg")).withColumn("parts", parts(F.col("gsize")))
+
+    def side(rows: DataFrame, number: int, *others: str) -> DataFrame:
+        return rows.select("g", "parts", *others, *[F.col(c).alias(f"{c}{number}") for c in MEMBER])
 
     if left_entities is None:
-        a = prefix.select(F.col("e").alias("e1"), "g", F.col("v").alias("x"))
-        b = prefix.select(F.col("e").alias("e2"), "g", F.col("v").alias("y"))
-        joined = a.join(b, "g").filter(F.col("e1") < F.col("e2"))
+        joined = join_in_tiles(side(prefix, 1), side(prefix, 2), ["g"], ("e1", "e2")).filter(F.col("e1") < F.col("e2"))
     else:
-        # Ordered pairs (p, q) with p in the requested set; a pair with both members in the
-        # set is kept only in its p < q orientation, then ids are put in canonical order.
+        # Ordered pairs with the first member in the requested set; a pair with both members in the
+        # set is kept only in its e1 < e2 orientation, then ids are put in canonical order.
         keep = left_entities.select(F.col(entity).alias("e")).distinct().withColumn("_in", F.lit(True))
         flagged = prefix.join(keep, "e", "left").withColumn("_in", F.coalesce("_in", F.lit(False)))
-        p = flagged.filter("_in").select(F.col("e").alias("p"), "g", F.col("v").alias("pv"))
-        q = flagged.select(F.col("e").alias("q"), "g", F.col("v").alias("qv"), F.col("_in").alias("q_in"))
-        pq = p.join(q, "g").filter((F.col("p") != F.col("q")) & ((F.col("p") < F.col("q")) | ~F.col("q_in")))
-        first = F.col("p") < F.col("q")
-        joined = pq.select(
-            F.when(first, F.col("p")).otherwise(F.col("q")).alias("e1"),
-            F.when(first, F.col("q")).otherwise(F.col("p")).alias("e2"),
-            F.when(first, F.col("pv")).otherwise(F.col("qv")).alias("x"),
-            F.when(first, F.col("qv")).otherwise(F.col("pv")).alias("y"))
-    partial = joined.groupBy("e1", "e2").agg(
-        F.count(F.lit(1)).alias("n0"), F.sum("x").alias("sx0"), F.sum("y").alias("sy0"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy0"), F.sum(F.col("x") * F.col("x")).alias("sxx0"),
-        F.sum(F.col("y") * F.col("y")).alias("syy0"))
+        ordered = F.col("e1") < F.col("e2")
+        joined = (join_in_tiles(side(flagged.filter("_in"), 1), side(flagged, 2, "_in"), ["g"], ("e1", "e2"))
+                  .filter((F.col("e1") != F.col("e2")) & (ordered | ~F.col("_in")))
+                  .select(*[F.when(ordered, F.col(f"{c}{i}")).otherwise(F.col(f"{c}{3 - i}")).alias(f"{c}{i}")
+                            for i in (1, 2) for c in MEMBER]))
+    x, y = F.col("v1"), F.col("v2")
+    # Each member's last group comes along as a key, which saves looking it up for every pair.
+    partial = joined.groupBy("e1", "e2", "lg1", "lv1", "lg2", "lv2").agg(
+        F.count(F.lit(1)).alias("n0"), F.sum(x).alias("sx0"), F.sum(y).alias("sy0"),
+        F.sum(x * y).alias("sxy0"), F.sum(x * x).alias("sxx0"), F.sum(y * y).alias("syy0"))
 
     # Add back the shared groups that were dropped as some member's last group.
-    l1 = last.select(F.col("e").alias("e1"), F.col("lg").alias("lg1"), F.col("lv").alias("lv1"))
-    l2 = last.select(F.col("e").alias("e2"), F.col("lg").alias("lg2"), F.col("lv").alias("lv2"))
     r2 = t.select(F.col("e").alias("e2"), F.col("g").alias("lg1"), F.col("v").alias("y1"))
     r1 = t.select(F.col("e").alias("e1"), F.col("g").alias("lg2"), F.col("v").alias("x2"))
-    full = (partial.join(l1, "e1").join(l2, "e2")
-            .join(r2, ["e2", "lg1"], "left")
-            .join(r1, ["e1", "lg2"], "left"))
+    full = partial.join(r2, ["e2", "lg1"], "left").join(r1, ["e1", "lg2"], "left")
     has1 = F.col("y1").isNotNull()
     has2 = F.col("x2").isNotNull() & (F.col("lg2") != F.col("lg1"))
     x1 = F.when(has1, F.col("lv1")).otherwise(F.lit(0.0))
