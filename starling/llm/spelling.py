@@ -43,6 +43,12 @@ def _nodes(parts: DataFrame, name: str) -> DataFrame:
     return written(parts.distinct().withColumn("node", F.monotonically_increasing_id()), name)
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` by sorting both: tables of words and nodes compress so well that Spark takes
+    them for small ones, and sending them to every executor would fill the driver's memory."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def _left_out(words: DataFrame) -> DataFrame:
     """``word, n, before, after, letter, first``: each place of each word, with and without its letter.
 
@@ -63,8 +69,8 @@ def _left_out(words: DataFrame) -> DataFrame:
     cut = words.repartition(parts, "word").select("word", "n", F.inline(F.concat(whole, skipped)))
     forward = _nodes(cut.select(F.col("prefix").alias("part")), "prefix-nodes")
     backward = _nodes(cut.select(F.col("suffix").alias("part")), "suffix-nodes")
-    return (cut.join(forward.select(F.col("part").alias("prefix"), F.col("node").alias("before")), "prefix")
-            .join(backward.select(F.col("part").alias("suffix"), F.col("node").alias("after")), "suffix").drop("prefix", "suffix"))
+    with_before = _join(cut, forward.select(F.col("part").alias("prefix"), F.col("node").alias("before")), "prefix")
+    return _join(with_before, backward.select(F.col("part").alias("suffix"), F.col("node").alias("after")), "suffix").drop("prefix", "suffix")
 
 
 def _best(members: Column, but: Column) -> Column:
@@ -98,9 +104,9 @@ def _with_roots(forms: DataFrame) -> DataFrame:
     steps = forms.select("word", F.col("form").alias("to")).filter("to is not null")
     while True:
         ahead = steps.select(F.col("word").alias("to"), F.col("to").alias("further"))
-        steps = written(steps.join(ahead, "to", "left").select("word", F.coalesce("further", "to").alias("to"), F.col("further").isNotNull().alias("moved")), "word-forms")
+        steps = written(_join(steps, ahead, "to", "left").select("word", F.coalesce("further", "to").alias("to"), F.col("further").isNotNull().alias("moved")), "word-forms")
         if steps.filter("moved").isEmpty():
-            return forms.join(steps.select("word", F.col("to").alias("root")), "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return _join(forms, steps.select("word", F.col("to").alias("root")), "word", "left").withColumn("root", F.coalesce("root", "word"))
         steps = steps.select("word", "to")
 
 
@@ -117,7 +123,7 @@ def spelling_forms(docs: DataFrame, least_length: int = LEAST_LENGTH, least_coun
     """
     counted = word_counts(docs).filter((F.length("word") >= least_length) & (F.col("n") >= least_count))
     words = written(counted, "words")
-    near = words.join(neighbours(words), "word", "left")
+    near = _join(words, neighbours(words), "word", "left")
     leads = -F.col("best.rank") >= LEAD * F.col("n")
     forms = written(near.select("word", F.when(leads, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                 F.when(leads, -F.col("best.rank")).alias("form_n")), "spelling-forms")

@@ -48,6 +48,13 @@ def _one_letter_apart(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
+def test_spelling_tables_are_not_broadcast(documents, capsys):
+    docs = documents(*["house houses hause"] * 3)
+    spelling.neighbours(spelling.word_counts(docs)).explain()
+    spelling.spelling_forms(docs).explain()
+    assert "SortMergeJoin" in (plans := capsys.readouterr().out) and "Broadcast" not in plans
+
+
 def test_spelling_forms_equal_brute_force(spark, documents):
     rng = random.Random(5)
     counts = Counter()
