@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.blocks import pair_sums
 from starling.operators.ids import dense_rank_ids
-from starling.operators.pearson import pair_statistics
 from starling.operators.tiles import join_in_tiles, parts
 
 N_HASHES = 80
@@ -139,30 +140,17 @@ def check_threshold(threshold: float) -> None:
 def similar_pairs_exact(raters: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every business pair with Jaccard >= threshold (above 1/3), found without hashing.
 
-    A pair whose larger set has three or more raters needs an overlap of at least two, so the
-    prefix-filtered pair counting of the Pearson weights finds it without ever expanding the
-    largest rater group.  Pairs of sets with at most two raters each are counted directly.
-    ``raters`` holds distinct ``business_id, user_id`` pairs (see :func:`distinct_raters`).
+    Common raters of all pairs are counted in blocks, which know the sizes of both rater sets; only
+    similar pairs leave them.  ``raters`` holds distinct ``business_id, user_id`` pairs (see
+    :func:`distinct_raters`).
     """
     check_threshold(threshold)
-    sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    ones = raters.withColumn("one", F.lit(1.0))
-    overlap = (pair_statistics(ones, entity="business_id", group="user_id", value="one")
-               .select(F.col("e1").alias("business_id_1"), F.col("e2").alias("business_id_2"),
-                       F.col("n").alias("intersection")))
-    small = raters.join(sizes.filter(F.col("n") <= 2), "business_id").select("business_id", "user_id")
-    rated = small.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated")).filter(F.col("rated") > 1)
-    small = small.join(rated, "user_id").select("business_id", "user_id", parts(F.col("rated")).alias("parts"))
-    small_pairs = (join_in_tiles(_numbered(small, 1), _numbered(small, 2), ["user_id"], ("business_id_1", "business_id_2"))
-                   .filter(F.col("business_id_1") < F.col("business_id_2"))
-                   .groupBy("business_id_1", "business_id_2").agg(F.count(F.lit(1)).alias("intersection")))
-    both = overlap.unionByName(small_pairs).groupBy("business_id_1", "business_id_2") \
-        .agg(F.max("intersection").alias("intersection"))
-    scored = (both.join(sizes.select(F.col("business_id").alias("business_id_1"), F.col("n").alias("n1")),
-                        "business_id_1")
-              .join(sizes.select(F.col("business_id").alias("business_id_2"), F.col("n").alias("n2")),
-                    "business_id_2")
-              .withColumn("similarity",
-                          F.col("intersection") / (F.col("n1") + F.col("n2") - F.col("intersection"))))
-    return (scored.filter(F.col("similarity") >= F.lit(float(threshold)))
-            .select("business_id_1", "business_id_2", "similarity"))
+
+    def jaccard(sums: np.ndarray) -> np.ndarray:
+        n, sizes_1, sizes_2 = sums[:3]  # a pair's sizes are summed over its n common raters
+        similarity = n / (sizes_1 / n + sizes_2 / n - n)
+        return np.where(similarity >= threshold, similarity, np.nan)
+
+    sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
+    pairs = pair_sums(raters.join(sizes, "business_id"), "business_id", "user_id", "n_raters", jaccard)
+    return pairs.select(F.col("e1").alias("business_id_1"), F.col("e2").alias("business_id_2"), F.col("measure").alias("similarity"))
