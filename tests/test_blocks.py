@@ -4,8 +4,8 @@ import itertools
 
 import pytest
 
-from starling.operators import blocks, minhash
-from test_tiles import RATINGS
+from starling.operators import blocks, cf, minhash
+from test_tiles import RATINGS, _weights_by_hand
 
 
 @pytest.fixture
@@ -23,3 +23,11 @@ def test_similar_pairs_leave_their_block_alone(train, monkeypatch, capsys):
     assert {(r[0], r[1]): round(r[2], 9) for r in pairs.collect()} == {k: round(v, 9) for k, v in shares.items() if v >= 0.5}
     pairs.explain()
     assert "tile_row" not in capsys.readouterr().out
+
+
+def test_weights_leave_their_block_alone(train, monkeypatch, capsys):
+    monkeypatch.setattr(blocks, "LIST_ROWS", 6)
+    weights = cf.item_weights(train)
+    assert {(r[0], r[1]): (r[2], round(r[3], 9)) for r in weights.collect()} == _weights_by_hand()
+    weights.explain()
+    assert "tile_row" not in capsys.readouterr().out
