@@ -31,3 +31,14 @@ def test_weights_leave_their_block_alone(train, monkeypatch, capsys):
     assert {(r[0], r[1]): (r[2], round(r[3], 9)) for r in weights.collect()} == _weights_by_hand()
     weights.explain()
     assert "tile_row" not in capsys.readouterr().out
+
+
+def test_predictions_need_no_stored_weights(train, monkeypatch, capsys):
+    pairs = train.select("user_id").distinct().crossJoin(train.select("business_id").distinct())
+    in_blocks = cf.item_cf(train, pairs)
+    got = {(r[0], r[1]): round(r[2], 9) for r in in_blocks.collect()}
+    in_blocks.explain()
+    assert "tile_row" not in capsys.readouterr().out
+    monkeypatch.setattr(cf, "BUSY", 4)  # businesses with more raters take joins
+    assert {(r[0], r[1]): round(r[2], 9) for r in cf.item_cf(train, pairs).collect()} == got
+    assert len(got) == pairs.count()
