@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.common import written
 from starling.operators import minhash
 from starling.operators.groups import connected_groups
 from starling.operators.ratings import latest_per_pair
@@ -19,7 +20,7 @@ def rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Signatures, set sizes and the exact verification all read this table, so the ratings are
     scanned and deduplicated a single time per job.
     """
-    return materialise(minhash.distinct_raters(read_ratings(spark, data_dir)))
+    return written(minhash.distinct_raters(read_ratings(spark, data_dir)), "rater-pairs")
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,10 @@ def test_predictions_need_no_stored_weights(train, monkeypatch, capsys):
     monkeypatch.setattr(cf, "BUSY", 4)  # businesses with more raters take joins
     assert {(r[0], r[1]): round(r[2], 9) for r in cf.item_cf(train, pairs).collect()} == got
     assert len(got) == pairs.count()
+
+
+def test_training_ratings_are_stored_as_parquet(spark, sf0001):
+    from starling.plans.common import load_training, training_table
+    stored = training_table(spark, sf0001)
+    assert stored.inputFiles() and all(name.endswith(".parquet") for name in stored.inputFiles())
+    assert stored.exceptAll(load_training(spark, sf0001)).isEmpty() and stored.count() == load_training(spark, sf0001).count()
