@@ -74,8 +74,14 @@ def _in_training(group: pa.Table, block: _Block) -> np.ndarray:
     return np.repeat(group["training"].to_numpy(), block.lengths)
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_py(), kind) for part in column])
+def _packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` of 8 bytes, with the lowest byte of all first: the high ones hardly differ, so they compress to little."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all parts, one after another."""
+    return np.concatenate([np.frombuffer(part.as_py(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for part in column])
 
 
 def _pair_totals(blocks: DataFrame, n_ranges: int) -> DataFrame:
@@ -90,17 +96,17 @@ def _pair_totals(blocks: DataFrame, n_ranges: int) -> DataFrame:
         used, starts = np.unique(ranges, return_index=True)
         parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(ranges)])]
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(used), pa.int32()), "range": pa.array(used.astype(np.int32)),
-                         "pairs": pa.array([block.pairs[part].tobytes() for part in parts], pa.binary()),
-                         "n": pa.array([n[part].tobytes() for part in parts], pa.binary())})
+                         "pairs": pa.array([_packed(block.pairs[part]) for part in parts], pa.binary()),
+                         "n": pa.array([_packed(n[part]) for part in parts], pa.binary())})
 
     def add(group: pa.Table) -> pa.Table:
-        _, least, place = np.unique(_joined(group["pairs"], np.uint64), return_index=True, return_inverse=True)
-        totals = np.bincount(place, _joined(group["n"], np.int64)).astype(np.int64)
+        _, least, place = np.unique(_unpacked(group["pairs"], np.uint64), return_index=True, return_inverse=True)
+        totals = np.bincount(place, _unpacked(group["n"], np.int64)).astype(np.int64)
         first = np.zeros(len(place), bool)
         first[least] = totals > 0
         cuts = np.cumsum(pc.binary_length(group["pairs"]).to_numpy() // 8)[:-1]
         return pa.table({"block": group["block"], "range": group["range"],
-                         "totals": pa.array([part.tobytes() for part in np.split(totals[place], cuts)], pa.binary()),
+                         "totals": pa.array([_packed(part) for part in np.split(totals[place], cuts)], pa.binary()),
                          "first": pa.array([part.tobytes() for part in np.split(first, cuts)], pa.binary())})
 
     sent = blocks.select("block", "text", "training").groupBy("block").applyInArrow(send, "block int, range int, pairs binary, n binary")
@@ -116,7 +122,7 @@ def _token_counts(blocks: DataFrame, pair_totals: DataFrame) -> DataFrame:
         block = _read_block(group["text"])
         context = np.zeros(len(block.pairs), np.int64)
         context[block.pair] = block.before
-        first = _joined(totals.sort_by("range")["first"], bool)
+        first = np.concatenate([np.frombuffer(part.as_py(), bool) for part in totals.sort_by("range")["first"]])
         n = np.bincount(block.read[_in_training(group, block)], minlength=len(block.kinds))
         return pa.table({"block": pa.array([group["block"][0].as_py()] * len(n), pa.int32()), "token": block.kinds,
                          "n": n, "followers": np.bincount(context[first], minlength=len(n))})
@@ -148,7 +154,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         words, arcs = model.filter(pc.is_valid(model["token"])), model.filter(pc.is_valid(model["range"])).sort_by("range")
         place = pc.index_in(block.kinds, words["token"].combine_chunks()).to_numpy()
         count, followers = (words[name].to_numpy()[place] for name in ("count", "followers"))
-        seen = _joined(arcs["totals"], np.int64)[block.pair]
+        seen = _unpacked(arcs["totals"], np.int64)[block.pair]
         alone = np.where(count > 0, count - DISCOUNT, DISCOUNT * kinds) / total if total else np.ones(len(count))
         failure = np.where(count > 0, DISCOUNT * followers / np.maximum(count, 1), 1.0)
         backed_off = failure[block.before] * alone[block.read]

@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from math import comb, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,13 @@ def test_large_groups_of_near_copies_equal_brute_force(documents, monkeypatch):
     assert got == dict(enumerate(root))
 
 
+def test_counts_of_word_pairs_compress_to_little():
+    counts = np.random.default_rng(1).integers(0, 200, 20_000)
+    packed = language_model._packed(counts)
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 1.1 * len(counts)
+    assert (language_model._unpacked(pa.chunked_array([[packed], [packed]]), np.int64) == [*counts, *counts]).all()
+
+
 def test_word_model_has_exact_counts_and_beats_single_words(documents, texts):
     docs = documents(*texts, *ODD_TEXTS)
     training = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
