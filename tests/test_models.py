@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.operators import boosting as gb
+from starling.operators.svd import projected
 from starling.plans import feature_jobs, model_jobs
 from starling.plans.common import load_scoring, load_training
 
@@ -126,3 +127,13 @@ def test_hybrid_rows_to_score_do_not_depend_on_the_training_rows_built_beside_th
         assert len(got) == 89
         assert [x is None for x in got] == [x is None for x in r.features]
         assert [x for x in got if x is not None] == pytest.approx([x for x in r.features if x is not None], abs=1e-6)
+
+
+def test_vectors_are_projected_without_an_expression_for_each_product(spark):
+    basis = np.random.default_rng(3).normal(size=(32, 25))
+    vectors = np.random.default_rng(4).normal(size=(50, 32))
+    rows = spark.createDataFrame([(v.tolist(),) for v in vectors], "vector array<double>").select("vector", projected("vector", basis).alias("values"))
+    for row in rows.collect():
+        assert row["values"] == pytest.approx((np.array(row.vector) @ basis).tolist(), abs=1e-12)
+    assert len(rows._jdf.queryExecution().optimizedPlan().toString()) < 2000
+    assert rows.limit(0).isEmpty()
