@@ -8,11 +8,11 @@ the mean of their counted stars.
 Plan of the streaming query:
 
 1. A file-source stream of rating rows (``maxFilesPerTrigger`` bounds a micro-batch).
-2. ``groupBy(user_id, business_id).applyInPandasWithState``: the state store keeps the
-   pair's counted rating (two numbers per pair, spread over partitions by the pair key, so
-   a hot business does not concentrate in one task).  A row that beats the stored rating
-   emits a change ``(business_id, dn, dsum)``: ``(1, stars)`` for a new pair, ``(0, new - old)``
-   for a replaced rating; rows that do not win emit nothing.
+2. A built-in aggregation per ``(user_id, business_id)`` keeps the pair's distinct ratings, each with
+   the time of the micro-batch that brought it (spread over partitions by the pair key, so a hot
+   business does not concentrate in one task).  Its counted rating before the batch is the latest one
+   of other batches.  If the batch changes that, the pair gives a change ``(business_id, dn, dsum)``:
+   ``(1, stars)`` for a new pair, ``(0, new - old)`` for a replaced rating.
 3. ``foreachBatch``: the changes are summed per business (a partial aggregate, so a hot
    business is pre-reduced in every task) and merged into the keyed table.
 
@@ -28,14 +28,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starling.operators.ratings import quarantine_reason
 from starling.sources.tables import RATINGS
-from starling.streaming.pair_state import pair_changes
 
-CHANGE_SCHEMA = "business_id string, dn long, dsum double"
-PAIR_STATE_SCHEMA = "rated_at_us long, stars double"
 TABLE_COLUMNS = ["business_id", "n", "sum_stars"]
 
 
@@ -49,10 +45,13 @@ def read_rating_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 def rating_changes(ratings: DataFrame) -> DataFrame:
     """Per-business changes ``business_id, dn, dsum`` caused by arriving ratings (streaming)."""
-    usable = ratings.filter(quarantine_reason().isNull())
-    rows = usable.select("user_id", "business_id", F.unix_micros("rated_at").alias("rated_at_us"), "stars")
-    return rows.groupBy("user_id", "business_id").applyInPandasWithState(
-        pair_changes, CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    now = F.current_timestamp()  # the same throughout a micro-batch, also when it is run again
+    usable = ratings.filter(quarantine_reason().isNull()).withColumn("arrived", now)
+    pairs = usable.groupBy("user_id", "business_id").agg(F.collect_set(F.struct("rated_at", "stars", "arrived")).alias("ratings")).withColumn("now", now)
+    before = F.array_max(F.filter("ratings", lambda rating: rating["arrived"] != F.col("now")))["stars"]
+    changes = pairs.select("business_id", before.isNull().cast("long").alias("dn"),
+                           (F.array_max("ratings")["stars"] - F.coalesce(before, F.lit(0.0))).alias("dsum"))
+    return changes.filter((F.col("dn") != 0) | (F.col("dsum") != 0))
 
 
 class KeyedMeansTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from starling.operators.ratings import mean_ratings, training_ratings
 from starling.sources import read_ratings
-from starling.streaming import KeyedMeansTable, start_rating_means
+from starling.streaming import KeyedMeansTable, rating_changes, start_rating_means
 
 
 def _ts(day: int, second: int = 0) -> datetime.datetime:
@@ -76,3 +76,9 @@ def test_registered_job_reads_whole_table(spark, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = rating_means_stream(spark, data_dir)
     assert_same_rows(got, _expected(spark, read_ratings(spark, data_dir)), tol=1e-9)
+
+
+def test_changes_need_no_python_call_per_pair(spark, sf0001, capsys):
+    rating_changes(read_ratings(spark, sf0001)).explain()
+    plan = capsys.readouterr().out
+    assert "collect_set" in plan and "Python" not in plan and "Pandas" not in plan
