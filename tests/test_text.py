@@ -111,3 +111,12 @@ def test_review_sentiment_of_each_review_once(spark, tmp_path):
     assert scores["a"].compound == pytest.approx(2.192 / (2.192 ** 2 + 15) ** 0.5, abs=1e-3)
     assert scores["b"][1:] == (0.0, 1.0, 0.0, 0.0)
     assert scores["c"][1:] == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_each_text_is_weighed_on_its_own(spark, capsys):
+    docs = spark.createDataFrame([(1, "good food good place"), (2, "bad food"), (3, None)], "doc int, text string")
+    weights = tx.tfidf(docs, ["doc"], tx.vocabulary(docs, 3).localCheckpoint(), 1)
+    weights.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc" not in plan and "Aggregate" not in plan
+    assert {row.doc for row in weights.collect()} == {1, 2}
