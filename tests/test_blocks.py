@@ -49,3 +49,10 @@ def test_training_ratings_are_stored_as_parquet(spark, sf0001):
     stored = training_table(spark, sf0001)
     assert stored.inputFiles() and all(name.endswith(".parquet") for name in stored.inputFiles())
     assert stored.exceptAll(load_training(spark, sf0001)).isEmpty() and stored.count() == load_training(spark, sf0001).count()
+
+
+def test_intermediates_are_stored_as_parquet(train):
+    from starling.plans.common import materialise
+    stored = materialise(train)
+    assert stored.inputFiles() and all(name.endswith(".parquet") for name in stored.inputFiles())
+    assert sorted(stored.collect()) == sorted(train.collect())
