@@ -44,6 +44,18 @@ def test_predictions_need_no_stored_weights(train, monkeypatch, capsys):
     assert len(got) == pairs.count()
 
 
+def test_lists_are_sent_in_rounds(train, monkeypatch):
+    monkeypatch.setattr(blocks, "LIST_ROWS", 6)
+    pairs = train.select("user_id").distinct().crossJoin(train.select("business_id").distinct())
+    at_once = {(r[0], r[1]): round(r[2], 9) for r in cf.item_cf(train, pairs).collect()}
+    stored = []
+    monkeypatch.setattr(blocks, "written", lambda df, name, write=blocks.written: stored.append(name) or write(df, name))
+    monkeypatch.setattr(blocks, "ROUND_MEMBERS", 1)
+    assert {(r[0], r[1]): (r[2], round(r[3], 9)) for r in cf.item_weights(train).collect()} == _weights_by_hand()
+    assert {(r[0], r[1]): round(r[2], 9) for r in cf.item_cf(train, pairs).collect()} == at_once
+    assert stored.count("pair-sums") > 1 and stored.count("deviation-sums") > 1
+
+
 def test_training_ratings_are_stored_as_parquet(spark, sf0001):
     from starling.plans.common import load_training, training_table
     stored = training_table(spark, sf0001)
