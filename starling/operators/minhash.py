@@ -151,6 +151,5 @@ def similar_pairs_exact(raters: DataFrame, threshold: float = THRESHOLD) -> Data
         similarity = n / (sizes_1 / n + sizes_2 / n - n)
         return np.where(similarity >= threshold, similarity, np.nan)
 
-    sizes = raters.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
-    pairs = pair_sums(raters.join(sizes, "business_id"), "business_id", "user_id", "n_raters", jaccard)
+    pairs = pair_sums(raters, "business_id", "user_id", None, jaccard)
     return pairs.select(F.col("e1").alias("business_id_1"), F.col("e2").alias("business_id_2"), F.col("measure").alias("similarity"))
