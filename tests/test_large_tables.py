@@ -15,3 +15,10 @@ def test_fallbacks_are_stored_by_their_own_job(spark, sf0001, monkeypatch):
     monkeypatch.setattr(cf, "written", lambda df, name, write=cf.written: stored.append(name) or write(df, name))
     cf.item_cf(load_training(spark, sf0001), load_scoring(spark, sf0001))
     assert "fallbacks" in stored and "business-means" in stored
+
+
+def test_training_columns_need_no_join_by_pair(spark, sf0001, capsys):
+    columns = feature_jobs.clean_training_columns(spark, sf0001)
+    columns.explain()
+    assert not re.search(r"Join \[user_id#\d+, business_id#\d+\]", capsys.readouterr().out)
+    assert columns.count() == load_training(spark, sf0001).count()
