@@ -10,6 +10,18 @@ from starling.plans.common import load_scoring, load_training
 from starling.sources import read_reviewers, read_venues
 
 
+def test_trees_get_few_partitions(spark, monkeypatch):
+    seen = []
+
+    class Counted:
+        def fit(self, data):
+            seen.append(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(boosting, "_regressor", lambda *_: Counted())
+    boosting.fit_boosted(spark.range(300_000).selectExpr("array(double(id)) features", "double(id % 5) label"), boosting.CONTENT)
+    assert seen == [9]
+
+
 def test_fallbacks_are_stored_by_their_own_job(spark, sf0001, monkeypatch):
     stored = []
     monkeypatch.setattr(cf, "written", lambda df, name, write=cf.written: stored.append(name) or write(df, name))
