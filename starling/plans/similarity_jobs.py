@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.common import written
+from starling.llm.common import broadcast_if_small, written
 from starling.operators import minhash
 from starling.operators.groups import connected_groups
 from starling.operators.ratings import latest_per_pair
@@ -14,6 +14,9 @@ from starling.session import output_path
 from starling.sources import read_ratings, read_similar_pairs, write_similar_pairs
 
 
+MOST_RENAMED = 500_000  # businesses in a broadcast table
+
+
 def rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (business_id, user_id) pairs of the ratings, materialised once.
 
@@ -99,8 +102,10 @@ def listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_listing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating for all listings of a business together: each rater counts once, with their latest stars."""
     groups = listing_groups(spark, data_dir)
-    ratings = read_ratings(spark, data_dir).join(groups, "business_id")
-    latest = latest_per_pair(ratings.drop("business_id").withColumnRenamed("group_id", "business_id"))
+    # Most businesses are groups of their own: only ratings of the others get another id.
+    renamed = broadcast_if_small(groups.filter("business_id <> group_id"), MOST_RENAMED)
+    ratings = read_ratings(spark, data_dir).join(renamed, "business_id", "left")
+    latest = latest_per_pair(ratings.withColumn("business_id", F.coalesce("group_id", "business_id")).drop("group_id"))
     merged = latest.groupBy(F.col("business_id").alias("group_id")).agg(F.count("*").alias("raters"), F.avg("stars").alias("mean_stars"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("businesses"))
     return sizes.join(merged, "group_id").select("group_id", "businesses", "raters", "mean_stars")

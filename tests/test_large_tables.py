@@ -34,3 +34,8 @@ def test_training_columns_need_no_join_by_pair(spark, sf0001, capsys):
     columns.explain()
     assert not re.search(r"Join \[user_id#\d+, business_id#\d+\]", capsys.readouterr().out)
     assert columns.count() == load_training(spark, sf0001).count()
+
+
+def test_only_merged_listings_get_another_id(spark, sf0001, capsys):
+    similarity_jobs.merged_listing_ratings(spark, sf0001).explain()
+    assert re.search(r"NOT \(business_id#\d+ = group_id#\d+\)", capsys.readouterr().out)
