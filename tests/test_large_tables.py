@@ -22,6 +22,13 @@ def test_trees_get_few_partitions(spark, monkeypatch):
     assert seen == [9]
 
 
+def test_category_flags_are_worked_out_before_the_join(spark, sf0001, capsys):
+    rows = with_profiles(load_scoring(spark, sf0001), user_profiles(read_reviewers(spark, sf0001)), business_profiles(read_venues(spark, sf0001)))
+    rows.select(content_vector()).explain("extended")
+    optimized = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert "instr(" not in optimized.split("Join")[0] and "instr(" in optimized
+
+
 def test_fallbacks_are_stored_by_their_own_job(spark, sf0001, monkeypatch):
     stored = []
     monkeypatch.setattr(cf, "written", lambda df, name, write=cf.written: stored.append(name) or write(df, name))
