@@ -43,6 +43,17 @@ def test_training_columns_need_no_join_by_pair(spark, sf0001, capsys):
     assert columns.count() == load_training(spark, sf0001).count()
 
 
+def test_predictions_are_joined_while_rows_are_narrow(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(model_jobs, "materialise", lambda df, write=model_jobs.materialise: stored.append(df.columns) or write(df))
+    narrow = ["user_id", "business_id", "role", "label", "cf"]
+    model_jobs._content_rows(spark, sf0001, with_cf=True)
+    assert stored[0] == narrow
+    stored.clear()
+    model_jobs.hybrid_table(spark, sf0001, with_tips=False)
+    assert stored[0] == narrow
+
+
 def test_only_merged_listings_get_another_id(spark, sf0001, capsys):
     similarity_jobs.merged_listing_ratings(spark, sf0001).explain()
     assert re.search(r"NOT \(business_id#\d+ = group_id#\d+\)", capsys.readouterr().out)
